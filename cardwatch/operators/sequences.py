@@ -104,3 +104,22 @@ def with_running_sums(df: DataFrame, keys: list[str], value: str, chunk_s: int,
         (F.col("_s1") + F.coalesce(F.col("_cs1"), F.lit(0).cast(DEC))).cast(DEC).alias(prefix + "s1"),
         (F.col("_s2") + F.coalesce(F.col("_cs2"), F.lit(0).cast(DEC))).cast(DEC).alias(prefix + "s2"),
     )
+
+
+def with_prior_max(df: DataFrame, order: str, value: str, out: str,
+                   block: int = 1 << 20) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over rows with a smaller ``order``.
+
+    ``order`` must be unique (for example an arrival position).  Rows are cut
+    into blocks of ``block`` consecutive positions; a running max runs per
+    block and each block takes the max of all blocks before it from a
+    per-block table, so no task holds the whole series.
+    """
+    d = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    w = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_local", F.max(value).over(w))
+    blocks = d.groupBy("_blk").agg(F.max(value).alias("_bmax"))
+    wb = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select("_blk", F.max("_bmax").over(wb).alias("_carry"))
+    j = d.join(carry, "_blk", "left")
+    return j.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).drop("_blk", "_local", "_carry")
