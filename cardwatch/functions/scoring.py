@@ -19,12 +19,23 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def to_float32(value) -> Column:
+    """Round a number to the nearest 32-bit float, and keep it rounded.
+
+    Catalyst treats long -> float -> double as a chain of widening casts and
+    folds it into long -> double, which would skip the rounding.  ``nanvl``
+    (never NaN here) sits between the casts so the float value survives.
+    """
+    f = col(value).cast("float")
+    return F.nanvl(f, f)
+
+
 def amount(value="transaction_value") -> Column:
     """The amount as the shipped detector reads it: a 32-bit float.
 
     Integer cents above 2^24 lose precision here, on purpose.
     """
-    return col(value).cast("float")
+    return to_float32(value)
 
 
 def float_diff_squared(a, b) -> Column:

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators.time_units import (
     MICROS, pane_width, to_ts, unit_chain, unit_start,
 )
-from cardwatch.functions.scoring import float_diff_squared
+from cardwatch.functions.scoring import amount, float_diff_squared
 
 LAST_FIELDS = ["seq", "ts", "card_id", "transaction_value", "amount"]
 
@@ -66,7 +66,7 @@ def tick_summaries(txns: DataFrame, keys: list[str], tick_us: int, unique: bool
     rows = txns.select(
         *[F.col(k) for k in keys if k not in ("card_id",)],
         "card_id", "transaction_value", "ts", "seq",
-        F.col("transaction_value").cast("float").alias("amount"),
+        amount("transaction_value").alias("amount"),
         unit_start("ts", tick_us).alias("_unit"),
     )
     w = Window.partitionBy(*keys, "_unit").orderBy("ts", "seq")

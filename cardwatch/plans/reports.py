@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch import config
-from cardwatch.functions.scoring import population_sigma_from_sums
+from cardwatch.functions.scoring import population_sigma_from_sums, to_float32
 from cardwatch.operators.sequences import DEC
 from cardwatch.plans.documented import alarms_per_card
 from cardwatch.plans.shipped import alerting_windows, window_summaries
@@ -74,7 +74,7 @@ def hourly_amount_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def float32_precision_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose amount changes when read as a 32-bit float."""
     t = transactions(spark, tables_dir)
-    amount = F.col("transaction_value").cast("float")
+    amount = to_float32("transaction_value")
     exact = amount.cast("double").cast("decimal(38,0)")
     err = exact - F.col("transaction_value").cast("decimal(38,0)")
     # Every long up to 2^24 in size is exact in float; only larger ones can move.
