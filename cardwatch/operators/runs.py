@@ -125,22 +125,21 @@ def pane_summaries(txns: DataFrame, keys: list[str], pane_us: int, unique: bool
     return runs
 
 
-def windows_from_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us: int,
-                       pane_us: int, extra_last: bool = True) -> DataFrame:
-    """Merge pane summaries into every sliding window that contains them.
+def window_starts(unit_col: str, unit_us: int, size_us: int, slide_us: int) -> Column:
+    """Starts (microseconds) of the sliding windows that contain a unit.
 
-    Windows are epoch-aligned ``[start, start + size)`` and start at multiples
-    of ``slide``; only windows holding at least one pane are produced.
-    Output: keys, window_start, window_end, n, total, ssd, first, last,
-    panes and (optionally) last_row.
+    Windows are epoch-aligned ``[start, start + size)`` starting at multiples
+    of ``slide``; a unit of width ``unit_us`` lies in ``size / slide`` of them.
     """
-    per_pane = size_us // slide_us
-    # Latest window start at or before the pane start; the pane lies in the
-    # windows starting at that point and at the per_pane - 1 slides before it.
-    latest = F.col("_unit") - F.pmod(F.col("_unit"), F.lit(slide_us))
-    starts = F.transform(F.sequence(F.lit(0), F.lit(per_pane - 1)), lambda j: latest - j * F.lit(slide_us))
-    starts = F.filter(starts, lambda s: (s <= F.col("_unit")) & (F.col("_unit") + F.lit(pane_us) <= s + F.lit(size_us)))
-    exploded = panes.withColumn("_ws", F.explode(starts))
+    per = size_us // slide_us
+    u = F.col(unit_col)
+    latest = u - F.pmod(u, F.lit(slide_us))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(per - 1)), lambda j: latest - j * F.lit(slide_us))
+    return F.filter(starts, lambda s: (s <= u) & (u + F.lit(unit_us) <= s + F.lit(size_us)))
+
+
+def merge_into_windows(runs: DataFrame, keys: list[str], size_us: int, extra_last: bool = True) -> DataFrame:
+    """Merge run summaries that carry their window start in ``_ws``."""
     aggs = [
         F.count(F.lit(1)).alias("panes"),
         F.sum("n").alias("n"),
@@ -152,7 +151,7 @@ def windows_from_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us
     ]
     if extra_last:
         aggs.append(F.max_by("last_row", "_unit").alias("last_row"))
-    w = exploded.groupBy(*keys, "_ws").agg(*aggs)
+    w = runs.groupBy(*keys, "_ws").agg(*aggs)
     ssd = F.pow(F.col("first").cast("double"), 2) + F.col("_inner") + _gap_sum(F.col("_runs"))
     return w.select(
         *keys,
@@ -163,6 +162,33 @@ def windows_from_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us
     )
 
 
+def windows_from_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us: int,
+                       pane_us: int, extra_last: bool = True) -> DataFrame:
+    """Merge pane summaries into every sliding window that contains them.
+
+    Output: keys, window_start, window_end, panes, n, total, ssd, first,
+    last and (optionally) last_row; only windows holding a pane exist.
+    """
+    exploded = panes.withColumn("_ws", F.explode(window_starts("_unit", pane_us, size_us, slide_us)))
+    return merge_into_windows(exploded, keys, size_us, extra_last)
+
+
+def counted_window_summaries(rows: DataFrame, keys: list[str], size_us: int, slide_us: int,
+                             unique: bool = True) -> DataFrame:
+    """Window summaries when each row counts only in some of its windows.
+
+    ``rows`` carries ``_ws``, the start of one window the row counts in (a
+    row appears once per counted window).  Rows are summarised per
+    ``(keys, _ws, tick)`` and merged up per window, as in the plain case.
+    """
+    pane_us = pane_width(size_us, slide_us)
+    chain = unit_chain(pane_us)
+    runs = tick_summaries(rows, [*keys, "_ws"], chain[0], unique=unique)
+    for width in chain[1:]:
+        runs = merge_units(runs, [*keys, "_ws"], width)
+    return merge_into_windows(runs, keys, size_us)
+
+
 def sliding_summaries(txns: DataFrame, keys: list[str], size_s: int, slide_s: int,
                       unique: bool = False) -> DataFrame:
     """Per (keys, window): n, total, mean, ssd, sigma and the last transaction.

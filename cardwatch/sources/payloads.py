@@ -56,9 +56,14 @@ def _field_type(parsed: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant"))
 
 
+def _typed(name: str) -> Column:
+    """The JSON type of a field, computed once in an earlier projection."""
+    return F.col(f"_t_{name}")
+
+
 def _integer_field(parsed: Column, name: str) -> tuple[Column, Column]:
     """(value, ok) of an integer field."""
-    t = _field_type(parsed, name)
+    t = _typed(name)
     as_text = F.try_variant_get(parsed, f"$.{name}", "string")
     is_int = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     is_frac = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
@@ -90,7 +95,7 @@ def _truncate_double(x: Column) -> Column:
 
 
 def _coordinate_field(parsed: Column, name: str) -> tuple[Column, Column]:
-    t = _field_type(parsed, name)
+    t = _typed(name)
     missing = t.isNull() | (t == "VOID")
     numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     value = F.when(numeric, F.try_variant_get(parsed, f"$.{name}", "double"))
@@ -108,6 +113,11 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     keys = F.json_object_keys(F.col("_text"))
     allowed = F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])
     unknown = F.size(F.array_except(keys, allowed)) > 0
+    # Field types are used several times each; as separate columns they are
+    # computed once, and the generated code stays small.
+    d = d.select("*", *[_field_type(F.col("_v"), f).alias(f"_t_{f}") for f in PAYLOAD_FIELDS])
+    d = d.withColumn("_obj", obj).withColumn("_unknown", unknown)
+    obj, unknown = F.col("_obj"), F.col("_unknown")
     fields, oks = {}, []
     for name in INTEGER_FIELDS:
         fields[name], ok = _integer_field(F.col("_v"), name)
@@ -125,7 +135,7 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     accepted = F.col("reason").isNull()
     for name in PAYLOAD_FIELDS:
         d = d.withColumn(name, F.when(accepted, fields[name]))
-    return d.drop("_text", "_v")
+    return d.drop("_text", "_v", "_obj", "_unknown", *[f"_t_{f}" for f in PAYLOAD_FIELDS])
 
 
 class RejectedPayload(Exception):
