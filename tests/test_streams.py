@@ -66,3 +66,11 @@ def test_landing_stream_equals_batch(spark, sf001, tmp_path):
     got = _frame(ingest_stream.ingest_transactions_stream(spark, folder, files_per_trigger=1), ["partition", "offset"])
     ref = _frame(ingest.ingest_transactions_json(spark, sf001), ["partition", "offset"])
     pd.testing.assert_frame_equal(got, ref[got.columns], check_dtype=False)
+
+
+def test_pane_rollup_stream_equals_batch(spark, sf001):
+    from cardwatch.plans import panes
+    from cardwatch.streaming import panes as pane_stream
+    got = _frame(pane_stream.merge_window_summaries_stream(spark, sf001), ["card_id", "window_start"])
+    ref = _frame(panes.merge_window_summaries(spark, sf001), ["card_id", "window_start"])
+    pd.testing.assert_frame_equal(got, ref[got.columns], check_dtype=False)
