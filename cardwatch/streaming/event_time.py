@@ -169,3 +169,10 @@ def window_summaries_with_lateness(txns: DataFrame, size_s: int = config.WINDOW_
     rows = rows.withColumn("_wm", F.col("_prior") - F.lit(delay_s * MICROS)).drop("_us", "_prior")
     return _summaries(_counted(rows, size_s * MICROS, slide_s * MICROS, None, None),
                       size_s * MICROS, slide_s * MICROS).select(*SUMMARY_COLUMNS[:-1])
+
+
+def window_summaries_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill of the event-time window stream from the stored table, with
+    the same late-row treatment as the live stream."""
+    from cardwatch.sources.tables import card_txns
+    return window_summaries_with_lateness(card_txns(spark, tables_dir))
