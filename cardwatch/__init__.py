@@ -1,6 +1,6 @@
 """cardwatch: find unusual payment-card transactions with Spark.
 
-The package rebuilds a streaming card-fraud detector as DataFrame jobs that
+The package implements a streaming card-fraud detector as DataFrame jobs that
 run the same way over stored tables and over Structured Streaming sources:
 
 * ``sources``   read transaction tables, raw topic messages and pane summaries;

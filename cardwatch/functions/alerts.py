@@ -26,7 +26,7 @@ def replay_safe_id(*parts) -> Column:
 
 
 def random_id() -> Column:
-    """A random UUID per alert, for callers that want the original behaviour."""
+    """A random UUID per alert, for callers that want a fresh id on every run."""
     return F.expr("uuid()")
 
 

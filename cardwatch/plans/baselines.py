@@ -82,7 +82,7 @@ def sigma_clipped(txns: DataFrame, k: float = 2.0, max_rounds: int = 1000) -> Da
 
     Works on the multiset of (card, value, count), so repeated amounts cost
     one row.  Each round is one aggregate and one join over the cards still
-    changing; the loop on the driver counts rounds, not rows, and every round
+    changing; the Python loop counts rounds, not rows, and every round
     is checkpointed so the plan stays short.
     """
     vals = txns.groupBy("card_id", "transaction_value").agg(F.count(F.lit(1)).alias("c"))
