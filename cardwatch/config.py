@@ -33,12 +33,16 @@ WAREHOUSE_CONF = "spark.cardwatch.warehouse"
 def checkpoint_root(spark) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
+    The setting itself is the same for every application, so a stream resumes
+    where an earlier application stopped; the folder that Spark derives from
+    it for its own checkpoints is new for each application.
+
     Jobs use it for streaming checkpoints and for tables that cut lineage.
     It must be set by the deployment; tests set their own.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that all "
