@@ -46,7 +46,7 @@ def features(before: str, candidate: str, after: str, dictionary: frozenset[str]
                 covered[start:start + size] = True
     path = [candidate.count("/"), candidate.count("."), before.endswith(("/", "\\", "://")), after.startswith(("/", "\\"))]
     beside = np.zeros(NEIGHBOUR_BUCKETS)
-    for word in [*_WORD.findall(before)[-3:], *_WORD.findall(after)[:1]]:
+    for word in [*_WORD.findall(before)[-1:], *_WORD.findall(after)[:1]]:
         beside[zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) % NEIGHBOUR_BUCKETS] = 1
     return [float(x) for x in (len(codes), len(set(candidate)) / len(codes), *np.bincount(kinds, minlength=4) / len(codes),
                                *moves, covered.mean() if len(letters) else 0.0, *path, *beside)]
