@@ -42,7 +42,7 @@ CHUNK_SCHEMA = ("shard int, chunk int, n_ids long, doc_ids array<long>, lengths
 # Byte-level pre-tokenisers always cut between a word and a single space or
 # line break that is followed by another word.
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
-_CACHE_PIECES = 400_000
+_CACHE_PIECES = 600_000
 
 
 @lru_cache(maxsize=2)
@@ -52,20 +52,38 @@ def _encoder(model: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return tokenizer, {}
 
 
+def _pieces(text: str) -> list[str]:
+    """A text cut where the tokenizer cuts anyway."""
+    if "\0" in text or " ".join(text.split()) != text.replace("\n", " "):
+        return _CUT.split(text)
+    # Single spaces and line breaks only: plain replacements do the same faster.
+    return text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
+
+
+def _stem(piece: str) -> str:
+    """The piece without a full stop or comma that is a token of its own."""
+    return piece[:-1] if piece[-1:] in (".", ",") and piece[-2:-1].isalnum() else piece
+
+
 def encode(texts: list[str], model: str) -> list[bytes]:
     """The ids of each text as little-endian 32-bit integers.
 
-    Texts are encoded piece by piece at cuts that the tokenizer makes anyway,
-    and each distinct piece only once per worker.
+    Texts are encoded piece by piece, and each distinct piece only once per
+    worker.
     """
     tokenizer, known = _encoder(model)
-    pieces = [_CUT.split(text) if text else [] for text in texts]
-    fresh = list({p for split in pieces for p in split if p not in known})
-    if len(known) + len(fresh) > _CACHE_PIECES:
+    pieces = [_pieces(text) if text else [] for text in texts]
+    distinct = set().union(*pieces)
+    fresh = [piece for piece in distinct if piece not in known]
+    if len(known) + 2 * len(fresh) > _CACHE_PIECES:
         known.clear()
-        fresh = list({p for split in pieces for p in split})
-    for piece, coded in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-        known[piece] = np.array(coded.ids, dtype="<u4").tobytes()
+        fresh = list(distinct)
+    stems = [stem for stem in {".", ",", *map(_stem, fresh)} if stem not in known]
+    for stem, coded in zip(stems, tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
+        known[stem] = np.array(coded.ids, dtype="<u4").tobytes()
+    for piece in fresh:
+        if piece not in known:
+            known[piece] = known[piece[:-1]] + known[piece[-1]]
     return [b"".join(map(known.__getitem__, split)) for split in pieces]
 
 
