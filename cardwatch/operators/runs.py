@@ -125,14 +125,14 @@ def pane_summaries(txns: DataFrame, keys: list[str], pane_us: int, unique: bool
     return runs
 
 
-def window_starts(unit_col: str, unit_us: int, size_us: int, slide_us: int) -> Column:
+def window_starts(unit_start: Column, unit_us: int, size_us: int, slide_us: int) -> Column:
     """Starts (microseconds) of the sliding windows that contain a unit.
 
     Windows are epoch-aligned ``[start, start + size)`` starting at multiples
-    of ``slide``; a unit of width ``unit_us`` lies in ``size / slide`` of them.
+    of ``slide``, which need not divide ``size``; a single row is a unit of 1.
     """
-    per = size_us // slide_us
-    u = F.col(unit_col)
+    per = -(-size_us // slide_us)
+    u = unit_start
     latest = u - F.pmod(u, F.lit(slide_us))
     starts = F.transform(F.sequence(F.lit(0), F.lit(per - 1)), lambda j: latest - j * F.lit(slide_us))
     return F.filter(starts, lambda s: (s <= u) & (u + F.lit(unit_us) <= s + F.lit(size_us)))
@@ -169,7 +169,7 @@ def windows_from_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us
     Output: keys, window_start, window_end, panes, n, total, ssd, first,
     last and (optionally) last_row; only windows holding a pane exist.
     """
-    exploded = panes.withColumn("_ws", F.explode(window_starts("_unit", pane_us, size_us, slide_us)))
+    exploded = panes.withColumn("_ws", F.explode(window_starts(F.col("_unit"), pane_us, size_us, slide_us)))
     return merge_into_windows(exploded, keys, size_us, extra_last)
 
 

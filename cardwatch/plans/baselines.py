@@ -76,7 +76,7 @@ def next_state(state: DataFrame | None, merged: DataFrame) -> DataFrame:
     return cur.unionByName(state.select("card_id", "n", "s1", "s2").join(cur.select("card_id"), "card_id", "left_anti"))
 
 
-def sigma_clipped(txns: DataFrame, k: float = 2.0, max_rounds: int = 1000) -> DataFrame:
+def sigma_clipped(txns: DataFrame, k: float = 2.0) -> DataFrame:
     """Per card, drop values strictly outside mean -/+ k*sigma until a round
     drops nothing.
 
@@ -91,7 +91,7 @@ def sigma_clipped(txns: DataFrame, k: float = 2.0, max_rounds: int = 1000) -> Da
     results = []
     active = vals
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         v = F.col("transaction_value").cast(DEC)
         stats = active.filter("kept").groupBy("card_id").agg(

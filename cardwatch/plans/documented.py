@@ -138,7 +138,7 @@ def alarms_all_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alarms_per_card_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trailing_alarms(event_transactions(spark, tables_dir), ["card_id"], unique=True)
+    return trailing_alarms(event_transactions(spark, tables_dir), ["card_id"])
 
 
 def literal_trailing_means(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,15 +27,16 @@ def with_arrival_watermark(txns: DataFrame, delay_s: int = config.WATERMARK_SECO
 
 
 def windows_closed(ts: str, watermark: str, size_s: int, slide_s: int):
-    """How many of the ``size/slide`` windows holding ``ts`` end at or before
+    """How many of the windows holding ``ts`` end at or before
     ``watermark``."""
-    per = size_s // slide_s
     t = F.unix_micros(ts)
-    first_start = t - F.pmod(t, F.lit(slide_s * MICROS))
+    into = F.pmod(t, F.lit(slide_s * MICROS))
+    first_start = t - into
+    per = F.ceil((F.lit(size_s * MICROS) - into) / F.lit(slide_s * MICROS))
     latest_end = first_start + F.lit(size_s * MICROS)
     gap = latest_end - F.unix_micros(watermark)
-    open_ = F.least(F.greatest(F.ceil(gap / F.lit(slide_s * MICROS)), F.lit(0)), F.lit(per))
-    return (F.lit(per) - open_).cast("int")
+    open_ = F.least(F.greatest(F.ceil(gap / F.lit(slide_s * MICROS)), F.lit(0)), per)
+    return (per - open_).cast("int")
 
 
 def late_transactions(spark: SparkSession, tables_dir: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import config
 from cardwatch.functions.scoring import population_sigma_from_sums, to_float32
+from cardwatch.operators.runs import window_starts
 from cardwatch.operators.sequences import DEC
 from cardwatch.plans.documented import alarms_per_card
 from cardwatch.plans.shipped import alerting_windows, window_summaries
@@ -161,9 +162,7 @@ def alert_window_transactions(spark: SparkSession, tables_dir: str,
     alerts = _flagged(txns, ["card_id"]).select("card_id", "window_start", "window_end")
     size_us, slide_us = size_s * 1_000_000, slide_s * 1_000_000
     m = F.unix_micros("ts")
-    latest = m - F.pmod(m, F.lit(slide_us))
-    starts = F.transform(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1)),
-                         lambda j: F.timestamp_micros(latest - j * F.lit(slide_us)))
+    starts = F.transform(window_starts(m, 1, size_us, slide_us), F.timestamp_micros)
     cards = alerts.select("card_id").distinct()
     rows = txns.join(cards, "card_id", "left_semi").withColumn("window_start", F.explode(starts))
     joined = rows.join(alerts, ["card_id", "window_start"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import config
+from cardwatch.operators.runs import window_starts
 from cardwatch.operators.time_units import MICROS, pane_width, unit_start
 from cardwatch.sources.tables import card_txns, transactions, utc_day, utc_hour
 
@@ -19,7 +20,7 @@ from cardwatch.sources.tables import card_txns, transactions, utc_day, utc_hour
 # for groups of up to this many values.
 KLL_K = 2000
 # HLL precision (2^12 buckets): about 1.6 % standard error, exact for small sets.
-HLL_LG_K = 12
+HLL_LG_K = 14
 
 
 def approx_amount_quantiles_by_card(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,13 +34,6 @@ def approx_amount_quantiles_by_card(spark: SparkSession, tables_dir: str) -> Dat
     return g.select("card_id", "txns", q(0.01).alias("p01"), q(0.5).alias("p50"), q(0.99).alias("p99"))
 
 
-def _window_starts(unit_col: str, pane_us: int, size_us: int, slide_us: int):
-    per = size_us // slide_us
-    latest = F.col(unit_col) - F.pmod(F.col(unit_col), F.lit(slide_us))
-    starts = F.transform(F.sequence(F.lit(0), F.lit(per - 1)), lambda j: latest - j * F.lit(slide_us))
-    return F.filter(starts, lambda s: (s <= F.col(unit_col)) & (F.col(unit_col) + F.lit(pane_us) <= s + F.lit(size_us)))
-
-
 def approx_window_quantiles(spark: SparkSession, tables_dir: str,
                             size_s: int = config.WINDOW_SECONDS,
                             slide_s: int = config.SLIDE_SECONDS) -> DataFrame:
@@ -55,7 +49,7 @@ def approx_window_quantiles(spark: SparkSession, tables_dir: str,
         F.count(F.lit(1)).alias("n"),
         F.kll_sketch_agg_bigint("transaction_value", F.lit(KLL_K)).alias("_s"),
     )
-    w = panes.withColumn("_ws", F.explode(_window_starts("_unit", pane_us, size_us, slide_us)))
+    w = panes.withColumn("_ws", F.explode(window_starts(F.col("_unit"), pane_us, size_us, slide_us)))
     g = w.groupBy("_ws").agg(F.sum("n").alias("n"), F.kll_merge_agg_bigint("_s", F.lit(KLL_K)).alias("_s"))
     q = lambda p: F.kll_sketch_get_quantile_bigint("_s", F.lit(p)).cast("bigint")
     return g.select(
@@ -107,7 +101,7 @@ def active_cards_per_window_approx(spark: SparkSession, tables_dir: str,
     # Candidates: at most 1 / PANE_SHARE_FLOOR cards per pane.
     cand = per_card.join(panes.select("_unit", "n"), "_unit").filter(
         F.col("c") >= F.lit(PANE_SHARE_FLOOR) * F.col("n")).select("_unit", "card_id", "c")
-    starts = _window_starts("_unit", pane_us, size_us, slide_us)
+    starts = window_starts(F.col("_unit"), pane_us, size_us, slide_us)
     wc = cand.withColumn("_ws", F.explode(starts)).groupBy("_ws", "card_id").agg(F.sum("c").alias("c"))
     top = wc.groupBy("_ws").agg(F.max("c").alias("top"))
     wp = panes.withColumn("_ws", F.explode(starts)).groupBy("_ws").agg(

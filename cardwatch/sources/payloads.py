@@ -67,7 +67,7 @@ def _integer_field(parsed: Column, name: str) -> tuple[Column, Column]:
     as_text = F.try_variant_get(parsed, f"$.{name}", "string")
     is_int = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     is_frac = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    is_digits = (t == "STRING") & as_text.rlike("^-?[0-9]+$")
+    is_digits = (t == "STRING") & as_text.rlike(r"^-?[0-9]+\z")
     missing = t.isNull() | (t == "VOID")
     whole = F.try_variant_get(parsed, f"$.{name}", "bigint")
     truncated = F.try_variant_get(parsed, f"$.{name}", "double")

@@ -94,7 +94,11 @@ def run_alert_stream(spark: SparkSession, tables_dir: str, keys: list[str], job:
     if wm is not None:
         rest = rest.filter(F.col("window_end") > F.lit(wm).cast("timestamp"))
     rest = rest.select(*ALERT_COLUMNS)
-    _writer(out)(rest, -1)
+    # A run without new messages reports no watermark: what the stream itself
+    # has already written must not be written again.
+    rest.limit(0).write.mode("overwrite").parquet(f"{out}/alerts/batch=-2")
+    sent = spark.read.option("basePath", f"{out}/alerts").parquet(f"{out}/alerts").filter("batch >= 0")
+    _writer(out)(rest.join(sent.select("alert_id"), "alert_id", "left_anti").select(*ALERT_COLUMNS), -1)
     return spark.read.option("basePath", f"{out}/alerts").parquet(f"{out}/alerts").drop("batch")
 
 

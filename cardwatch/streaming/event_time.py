@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import config
-from cardwatch.operators.runs import counted_window_summaries
+from cardwatch.operators.runs import counted_window_summaries, window_starts
 from cardwatch.operators.sequences import with_prior_max
 from cardwatch.operators.time_units import MICROS
 from cardwatch.plans.shipped import alerting_windows, build_alerts, ALERT_COLUMNS
@@ -57,10 +57,7 @@ def _summaries(counted: DataFrame, size_us: int, slide_us: int) -> DataFrame:
 
 def _counted(pending: DataFrame, size_us: int, slide_us: int, lo, hi) -> DataFrame:
     """(row, window) pairs of the rows' counted windows ending in (lo, hi]."""
-    per = size_us // slide_us
-    t = F.unix_micros("ts")
-    latest = t - F.pmod(t, F.lit(slide_us))
-    starts = F.transform(F.sequence(F.lit(0), F.lit(per - 1)), lambda j: latest - j * F.lit(slide_us))
+    starts = window_starts(F.unix_micros("ts"), 1, size_us, slide_us)
     ends_after = lambda s: (s + F.lit(size_us) > F.coalesce(F.col("_wm"), F.lit(-(2 ** 62))))
     in_range = lambda s: ((s + F.lit(size_us) > F.lit(lo)) if lo is not None else F.lit(True)) & (
         (s + F.lit(size_us) <= F.lit(hi)) if hi is not None else F.lit(True))
