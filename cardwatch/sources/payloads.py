@@ -1,25 +1,29 @@
 """Typed transactions from JSON payloads, with a reason for every reject.
 
-Acceptance rules (applied per message, JVM-side through Spark's VARIANT
-parser; no Python on the data path):
+Acceptance rules (applied per message with built-in functions; no Python on
+the data path):
 
 * The UTF-8 value, apart from surrounding white space, must be exactly one
-  JSON object; a null or empty value, unparsable or trailing text and any
-  other JSON value (also the literal ``null``) are ``malformed``.
+  JSON object; a null or empty value, invalid UTF-8, unparsable or trailing
+  text and any other JSON value (also the literal ``null``) are ``malformed``.
 * Keys, after unescaping and compared case-sensitively, must be among the six
-  payload fields; anything else is ``unknown_key``.
+  payload fields; anything else is ``unknown_key``.  Of a repeated key the
+  last value counts.
 * Integer fields (card_id, user_id, transaction_value, spend_limit): an
   integer stays; a number with fraction or exponent is truncated toward zero;
   a string of an optional minus sign and ASCII digits gives its integer;
   missing or null gives 0.  Coordinates: a number stays; missing or null
   gives null.  Any other value, or an integer beyond 64 bits, is
   ``bad_value``.
+
+Only an object without nested values can be accepted, and its grammar is a
+regular expression, so accepted payloads are read by one.  Numbers stay text
+until their digits have been cut, so none is rounded on the way.  All
+repetitions are possessive: they run in constant stack space on any payload.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,77 +33,58 @@ MALFORMED = "malformed"
 UNKNOWN_KEY = "unknown_key"
 BAD_VALUE = "bad_value"
 
-# JSON white space around the payload.
-_WS = "[ \\t\\n\\r]"
+# JSON grammar: white space, string, number, and one member of a flat object.
+_WS = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_MEMBER = f"{_WS}({_STRING}){_WS}:{_WS}({_STRING}|{_NUMBER}|true|false|null){_WS}"
+_FLAT_OBJECT = rf"^\{{{_WS}(?:{_MEMBER}(?:,{_MEMBER})*+)?+\}}\z"
 
+# Digits that a number can hold beyond its own before it exceeds 64 bits.
+_LONG_DIGITS = 20
 
-def _text(value: Column) -> Column:
-    s = F.when(value.isNull(), None).otherwise(F.decode(value, "UTF-8"))
-    return F.regexp_replace(F.regexp_replace(s, f"^{_WS}+", ""), f"{_WS}+$", "")
 
+def _is_nested_object(text: Column) -> Column:
+    """Whether text that is no flat object is one JSON object all the same.
 
-def _is_object(text: Column, parsed: Column) -> Column:
-    # Spark's parser stops after the first complete value, so trailing text
-    # is caught by parsing the payload again as the only element of an array.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    Spark's parsers stop after the first complete value.  Followed by its own
+    hash in an array, the text is a single value only if the hash is found
+    right behind it.  They also take single quotes and raw control characters;
+    outside of proper strings neither may be left.
+    """
+    digest = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    bare = F.regexp_replace(text, _STRING, "0")
+    return (text.startswith("{") & bare.rlike(r"^[\[\]{},: \t\n\r0-9a-zE.+-]*+\z")
+            & F.coalesce(F.get_json_object(wrapped, "$[1]") == digest, F.lit(False)))
+
+
+def _unescaped(strings: Column) -> Column:
+    """The texts of an array of JSON string literals."""
+    return F.from_json(F.concat(F.lit("["), F.array_join(strings, ","), F.lit("]")), "array<string>")
+
+
+def _whole_part(number: Column) -> Column:
+    """A JSON number truncated toward zero; null beyond 64 bits."""
+    part = lambda group: F.regexp_extract(number, r"^-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z", group)
+    digits = F.concat(part(1), part(2))
+    exponent = F.when(part(3) == "", F.lit(0)).otherwise(F.coalesce(
+        part(3).try_cast("int"), F.when(part(3).startswith("-"), F.lit(-10 ** 9)).otherwise(F.lit(10 ** 9))))
+    # The point stands behind this many digits, zeros being added as needed.
+    point = F.least(F.length(part(1)).cast("bigint") + exponent, F.length(digits).cast("bigint") + _LONG_DIGITS)
+    whole = F.rpad(digits, F.greatest(point, F.lit(0)).cast("int"), F.lit("0"))
+    sign = F.when(number.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.when(point <= 0, F.lit(0).cast("bigint")).otherwise(F.concat(sign, whole).try_cast("bigint"))
+
+
+def _integer(token: Column) -> Column:
+    """Value of an integer field from its JSON text; null if it has none."""
+    is_digits = token.rlike(r'^"-?[0-9]+"\z')
     return (
-        text.isNotNull() & (F.length(text) > 0)
-        & text.startswith("{") & text.endswith("}")
-        & parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-        & wrapped.isNotNull()
-        & F.variant_get(wrapped, "$[1]", "variant").isNull()
-    ), wrapped
-
-
-def _field_type(parsed: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant"))
-
-
-def _typed(name: str) -> Column:
-    """The JSON type of a field, computed once in an earlier projection."""
-    return F.col(f"_t_{name}")
-
-
-def _integer_field(parsed: Column, name: str) -> tuple[Column, Column]:
-    """(value, ok) of an integer field."""
-    t = _typed(name)
-    as_text = F.try_variant_get(parsed, f"$.{name}", "string")
-    is_int = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    is_frac = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    is_digits = (t == "STRING") & as_text.rlike(r"^-?[0-9]+\z")
-    missing = t.isNull() | (t == "VOID")
-    whole = F.try_variant_get(parsed, f"$.{name}", "bigint")
-    truncated = F.try_variant_get(parsed, f"$.{name}", "double")
-    value = (
-        F.when(missing, F.lit(0).cast("bigint"))
-        .when(is_int, whole)
-        .when(t.startswith("DECIMAL"), _truncate_decimal(parsed, name))
-        .when(is_frac, _truncate_double(truncated))
-        .when(is_digits, as_text.try_cast("bigint"))
+        F.when(token.isNull() | (token == "null"), F.lit(0).cast("bigint"))
+        .when(is_digits, F.regexp_replace(token, '"', "").try_cast("bigint"))
+        .when(token.rlike("^[-0-9]"), _whole_part(token))
     )
-    ok = missing | ((is_int | is_frac | is_digits) & value.isNotNull())
-    return value, ok
-
-
-def _truncate_decimal(parsed: Column, name: str) -> Column:
-    # A JSON number with a fraction is read as an exact decimal; the cast to
-    # long truncates toward zero and gives null beyond 64 bits.
-    return F.try_variant_get(parsed, f"$.{name}", "decimal(38,18)").try_cast("bigint")
-
-
-def _truncate_double(x: Column) -> Column:
-    # Doubles outside the long range cannot be an integer field.
-    in_range = (x >= F.lit(-9.223372036854775808e18)) & (x < F.lit(9.223372036854775808e18))
-    return F.when(in_range, x.cast("bigint"))
-
-
-def _coordinate_field(parsed: Column, name: str) -> tuple[Column, Column]:
-    t = _typed(name)
-    missing = t.isNull() | (t == "VOID")
-    numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    value = F.when(numeric, F.try_variant_get(parsed, f"$.{name}", "double"))
-    return value, missing | (numeric & value.isNotNull())
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
@@ -107,35 +92,29 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
 
     Keeps every input column; the payload fields are null on rejected rows.
     """
-    text = _text(F.col("value"))
-    d = messages.withColumn("_text", text).withColumn("_v", F.try_parse_json(F.col("_text")))
-    obj, _ = _is_object(F.col("_text"), F.col("_v"))
-    keys = F.json_object_keys(F.col("_text"))
-    allowed = F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])
-    unknown = F.size(F.array_except(keys, allowed)) > 0
-    # Field types are used several times each; as separate columns they are
-    # computed once, and the generated code stays small.
-    d = d.select("*", *[_field_type(F.col("_v"), f).alias(f"_t_{f}") for f in PAYLOAD_FIELDS])
-    d = d.withColumn("_obj", obj).withColumn("_unknown", unknown)
-    obj, unknown = F.col("_obj"), F.col("_unknown")
-    fields, oks = {}, []
-    for name in INTEGER_FIELDS:
-        fields[name], ok = _integer_field(F.col("_v"), name)
-        oks.append(ok)
-    for name in COORDINATE_FIELDS:
-        fields[name], ok = _coordinate_field(F.col("_v"), name)
-        oks.append(ok)
-    all_ok = reduce(lambda a, b: a & b, oks)
-    reason = (
-        F.when(~F.coalesce(obj, F.lit(False)), F.lit(MALFORMED))
-        .when(F.coalesce(unknown, F.lit(True)), F.lit(UNKNOWN_KEY))
-        .when(~F.coalesce(all_ok, F.lit(False)), F.lit(BAD_VALUE))
-    )
-    d = d.withColumn("reason", reason)
+    valid = F.try_validate_utf8(F.col("value").cast("string"))
+    text, flat, keys, values = F.col("_text"), F.col("_flat"), F.col("_keys"), F.col("_values")
+    d = messages.withColumn("_text", F.regexp_replace(valid, r"^[ \t\n\r]++|[ \t\n\r]++\z", ""))
+    d = d.withColumn("_flat", F.coalesce(text.rlike(_FLAT_OBJECT), F.lit(False)))
+    member = lambda group: F.when(flat, F.regexp_extract_all(text, F.lit(_MEMBER), F.lit(group)))
+    d = d.withColumn("_keys", F.when(flat, _unescaped(member(1))).otherwise(F.json_object_keys(text)))
+    # Escaped digits in a string are digits too.
+    d = d.withColumn("_values", F.transform(member(2), lambda v: F.when(
+        v.startswith('"') & v.contains("\\"), F.concat(F.lit('"'), _unescaped(F.array(v))[0], F.lit('"'))).otherwise(v)))
+    last = lambda name: F.get(F.reverse(values), F.array_position(F.reverse(keys), name).cast("int") - 1)
+    d = d.withColumn("_integers", F.transform(F.array(*[last(f) for f in INTEGER_FIELDS]), _integer))
+    d = d.withColumn("_places", F.array(*[last(f) for f in COORDINATE_FIELDS]))
+    good = F.forall("_integers", lambda v: v.isNotNull()) & F.forall(
+        "_places", lambda t: t.isNull() | (t == "null") | t.rlike("^[-0-9]"))
+    known = F.size(F.array_except(keys, F.array(*[F.lit(f) for f in PAYLOAD_FIELDS]))) == 0
+    d = d.withColumn("reason", (
+        F.when(text.isNull() | ~(flat | _is_nested_object(text)), F.lit(MALFORMED))
+        .when(~known, F.lit(UNKNOWN_KEY))
+        .when(~flat | ~good, F.lit(BAD_VALUE))))
+    fields = {f: F.col("_integers")[i] for i, f in enumerate(INTEGER_FIELDS)}
+    fields |= {f: F.col("_places")[i].try_cast("double") for i, f in enumerate(COORDINATE_FIELDS)}
     accepted = F.col("reason").isNull()
-    for name in PAYLOAD_FIELDS:
-        d = d.withColumn(name, F.when(accepted, fields[name]))
-    return d.drop("_text", "_v", "_obj", "_unknown", *[f"_t_{f}" for f in PAYLOAD_FIELDS])
+    return d.select(*messages.columns, "reason", *[F.when(accepted, fields[f]).alias(f) for f in PAYLOAD_FIELDS])
 
 
 class RejectedPayload(Exception):

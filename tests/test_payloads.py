@@ -8,7 +8,7 @@ T0 = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
 SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
           "timestamp timestamp, timestampType int")
 
-# Payloads made up for the test: (text or None, expected reason, expected card_id)
+# Payloads made up for the test: (text, bytes or None, expected reason, expected card_id)
 CASES = [
     ('{"card_id": 12}', None, 12),
     ('{"user_id": 3}', None, 0),
@@ -36,12 +36,36 @@ CASES = [
     ('{"card_id": 1} x', "malformed", None),
     ('{"card_id": 1}}', "malformed", None),
     (None, "malformed", None),
+    ('{"card_id": 1}] [{"card_id": 2}', "malformed", None),
+    ('{"card_id": 1},1] [{"card_id": 2}', "malformed", None),
+    ("{'card_id': 1}", "malformed", None),
+    ("{'card_id': [1]}", "malformed", None),
+    ('{"card_id": 01}', "malformed", None),
+    ('{"card_id": [1]} x', "malformed", None),
+    ('{"card_id": [1}', "malformed", None),
+    ('{"memo": [1]}', "unknown_key", None),
+    ('{}', None, 0),
+    ('{"card_id": 1, "card_id": 2}', None, 2),
+    ('{"card_id": "12\\n"}', "bad_value", None),
+    ('{"card_id": "\\u0031\\u0032"}', None, 12),
+    ('{"card_id": ""}', "bad_value", None),
+    ('{"card_id": 12.9999999999999999999999}', None, 12),
+    ('{"card_id": -0.5}', None, 0),
+    ('{"card_id": 0.00012345e6}', None, 123),
+    ('{"card_id": 9223372036854775807}', None, 2 ** 63 - 1),
+    ('{"card_id": -9223372036854775808}', None, -2 ** 63),
+    ('{"card_id": 9223372036854775808}', "bad_value", None),
+    ('{"card_id": 1e99999999999}', "bad_value", None),
+    ('{"card_id": 1e-99999999999}', None, 0),
+    ('{"card_id": "' + "\\\\" * 50000 + '"}', "bad_value", None),
+    (b'{"card_id": 1, "memo": "\xff"}', "malformed", None),
+    (b'\xff', "malformed", None),
 ]
 
 
 @pytest.fixture(scope="module")
 def parsed(spark):
-    rows = [(None, None if v is None else v.encode(), "t", 0, i, T0, 0) for i, (v, _, _) in enumerate(CASES)]
+    rows = [(None, v.encode() if isinstance(v, str) else v, "t", 0, i, T0, 0) for i, (v, _, _) in enumerate(CASES)]
     # A redelivered copy of the first message must count once.
     rows.append(rows[0])
     return parsed_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("offset").collect()
