@@ -79,18 +79,20 @@ def detect_alerts(txns: DataFrame, keys: list[str] | None = None,
 def detect_alerts_between(txns: DataFrame, first_end, last_end, keys: list[str] | None = None,
                           size_s: int = config.WINDOW_SECONDS, slide_s: int = config.SLIDE_SECONDS,
                           k: float = config.BAND_SIGMAS) -> DataFrame:
-    """Alerts of the windows ending in ``(first_end, last_end]``.
+    """Alerts of the windows ending in ``(first_end, last_end]``; None as
+    ``first_end`` stands for the beginning.
 
     Only transactions that can fall in those windows are read: from
     ``first_end - size`` up to ``last_end``; the filter reaches the Parquet
     scan.  The result equals a full run restricted to these windows.
     """
-    lo = F.lit(first_end).cast("timestamp") - F.expr(f"INTERVAL {size_s} SECONDS")
     hi = F.lit(last_end).cast("timestamp")
-    part = txns.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
-    alerts = detect_alerts(part, keys, size_s, slide_s, k)
-    return alerts.filter((F.col("window_end") > F.lit(first_end).cast("timestamp"))
-                         & (F.col("window_end") <= hi))
+    part, ends_in = txns.filter(F.col("ts") < hi), F.col("window_end") <= hi
+    if first_end is not None:
+        lo = F.lit(first_end).cast("timestamp")
+        part = part.filter(F.col("ts") >= lo - F.expr(f"INTERVAL {size_s} SECONDS"))
+        ends_in &= F.col("window_end") > lo
+    return detect_alerts(part, keys, size_s, slide_s, k).filter(ends_in)
 
 
 # ---- jobs over stored tables -------------------------------------------------

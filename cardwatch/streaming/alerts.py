@@ -1,116 +1,176 @@
 """The continuous detector: transaction messages in, JSON alerts out.
 
-One Structured Streaming query reads the topic, drops redeliveries, parses
-and validates the payloads, and aggregates the accepted transactions into
-10-minute windows sliding by 30 seconds with a 5-second watermark on the
-message time (ties ordered by partition, then offset).  Each window collects
-its rows in the state store; when the watermark passes the window's end the
-rows are sorted and folded into count, mean and successive-difference sigma,
-and an alert is emitted once.  A second query writes rejected messages with
-their reason.  Alerts go to an alert table and, as JSON messages with no
-key, to the alert topic (a folder of JSON text here), both written per
-micro-batch id so a replayed batch rewrites the same files.
-
-At end of input the windows the watermark has not closed yet are computed in
-batch from the same accepted rows: none of their rows can have been late.
+One Structured Streaming query runs ``AlertJob`` on each micro-batch:
+
+1. Messages not landed by an earlier batch are parsed and landed, each with
+   its typed fields or its reject reason.  Copies are found by message key in
+   the landed table, so however late a message comes, it is neither lost nor
+   counted twice.  Rejected messages also go to the quarantine table.
+2. The watermark moves to the greatest event time seen minus 5 seconds, and
+   the windows it has passed are computed from the landed rows, by the same
+   distributed plan as over stored tables.  A late row thus counts in all of
+   its windows that are still open, and in no other.
+3. Their alerts are added to the alert table and published.
+
+The landed table is all the state there is, besides one row per batch with
+the watermark.  Every output lies under its batch id, so a batch that is run
+again after a failure rewrites the same files.  A message broker has no such
+files: there a repeated batch publishes its alerts again, with equal ids.
+
+The end of the input closes all windows.  This is kept with the watermark:
+running the job again without new messages adds nothing, and messages that
+come later are late for the closed windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch import config
-from cardwatch.functions.scoring import amount
+from cardwatch.operators.time_units import MICROS, to_ts
 from cardwatch.plans.ingest import MESSAGE_KEY, accepted_transactions, arrival_seq, rejected_messages
-from cardwatch.plans.shipped import ALERT_COLUMNS, alerting_windows, build_alerts, detect_alerts
-from cardwatch.plans.store import alert_message
+from cardwatch.plans.shipped import ALERT_COLUMNS, detect_alerts_between
 from cardwatch.schemas import MESSAGE
+from cardwatch.sinks.writers import publish_alerts
 from cardwatch.sources.payloads import parse_payloads
-from cardwatch.sources.tables import tx_messages
 from cardwatch.streaming.common import read_stream, run_until_done, stream_location
 
-
-def _fold(rows):
-    """Window figures from the window's collected rows."""
-    s = F.array_sort(rows)
-    n = F.size(s)
-    first = F.element_at(s, 1)["amount"]
-    gaps = F.zip_with(F.slice(s, 2, n - 1), F.slice(s, 1, n - 1),
-                      lambda b, a: F.pow((b["amount"] - a["amount"]).cast("double"), 2))
-    ssd = F.pow(first.cast("double"), 2) + F.aggregate(gaps, F.lit(0.0).cast("double"), lambda acc, g: acc + g)
-    total = F.aggregate(s, F.lit(0.0).cast("double"), lambda acc, r: acc + r["amount"].cast("double"))
-    return n.cast("bigint"), total, ssd, F.element_at(s, -1)
-
-
-def stream_alerts(accepted: DataFrame, keys: list[str], size_s: int, slide_s: int, delay_s: int) -> DataFrame:
-    # ``ts`` is the message time, which already carries the watermark.
-    rows = accepted.withColumn("seq", arrival_seq()).withColumn("amount", amount("transaction_value"))
-    g = rows.groupBy(*keys, F.window("ts", f"{size_s} seconds", f"{slide_s} seconds").alias("w")).agg(
-        F.collect_list(F.struct("ts", "seq", "amount", "card_id", "transaction_value")).alias("_rows"))
-    n, total, ssd, last = _fold(F.col("_rows"))
-    s = g.select(
-        *keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        n.alias("n"), total.alias("total"), (total / n).alias("mean"), ssd.alias("ssd"),
-        F.sqrt(ssd / n).alias("sigma"), last["seq"].alias("last_seq"),
-        last["card_id"].alias("last_card_id"), last["amount"].alias("last_amount"),
-        last["transaction_value"].alias("last_transaction_value"),
-    )
-    return build_alerts(alerting_windows(s), keys).select(*ALERT_COLUMNS)
-
-
-def _writer(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
-        alert_message(batch).select("value").write.mode("overwrite").text(f"{out}/messages/batch={batch_id}")
-    return write
-
-
-def run_alert_stream(spark: SparkSession, tables_dir: str, keys: list[str], job: str,
-                     files_per_trigger: int | None = None,
-                     size_s: int = config.WINDOW_SECONDS, slide_s: int = config.SLIDE_SECONDS,
-                     delay_s: int = config.WATERMARK_SECONDS) -> DataFrame:
-    out, ckpt = stream_location(spark, job, tables_dir)
-    msgs = read_stream(spark, tables_dir, "tx_messages", MESSAGE, files_per_trigger)
-    # Copies share topic, partition, offset and time; state is kept until
-    # the watermark passes the message time.
-    msgs = msgs.withWatermark("timestamp", f"{delay_s} seconds").dropDuplicates([*MESSAGE_KEY, "timestamp"])
-    parsed = parse_payloads(msgs)
-    rej = (rejected_messages(parsed).writeStream.format("parquet").option("path", f"{out}/rejects")
-           .option("checkpointLocation", f"{ckpt}/rejects").trigger(availableNow=True).start())
-    alerts = stream_alerts(accepted_transactions(parsed), keys, size_s, slide_s, delay_s)
-    q = (alerts.writeStream.outputMode("append").foreachBatch(_writer(out))
-         .option("checkpointLocation", f"{ckpt}/alerts").trigger(availableNow=True).start())
-    run_until_done(q)
-    run_until_done(rej)
-    wm = None
-    if q.lastProgress and q.lastProgress.get("eventTime", {}).get("watermark"):
-        wm = q.lastProgress["eventTime"]["watermark"]
-    # End of input: windows still open at the last watermark, in batch.
-    from cardwatch.plans.ingest import parsed_messages
-    acc = accepted_transactions(parsed_messages(tx_messages_of(spark, tables_dir)))
-    acc = acc.withColumn("seq", arrival_seq())
-    rest = detect_alerts(acc, keys, size_s, slide_s)
-    if wm is not None:
-        rest = rest.filter(F.col("window_end") > F.lit(wm).cast("timestamp"))
-    rest = rest.select(*ALERT_COLUMNS)
-    # A run without new messages reports no watermark: what the stream itself
-    # has already written must not be written again.
-    rest.limit(0).write.mode("overwrite").parquet(f"{out}/alerts/batch=-2")
-    sent = spark.read.option("basePath", f"{out}/alerts").parquet(f"{out}/alerts").filter("batch >= 0")
-    _writer(out)(rest.join(sent.select("alert_id"), "alert_id", "left_anti").select(*ALERT_COLUMNS), -1)
-    return spark.read.option("basePath", f"{out}/alerts").parquet(f"{out}/alerts").drop("batch")
-
-
-def tx_messages_of(spark: SparkSession, folder: str) -> DataFrame:
-    """All messages of the topic dump in a folder (one file or several parts)."""
-    return (spark.read.schema(MESSAGE).option("pathGlobFilter", "tx_messages*.parquet")
-            .option("recursiveFileLookup", "true").parquet(folder))
-
-
-def detect_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_alert_stream(spark, tables_dir, [], "alerts-stream")
-
-
-def detect_alerts_by_card_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_alert_stream(spark, tables_dir, ["card_id"], "card-alerts-stream")
+# The watermark in microseconds; windows ending at or before it are closed.
+MARKS = T.StructType([T.StructField("watermark", T.LongType())])
+ALERTS = ("alert_id string, card_id bigint, fraud_type string, fraud_details string, alert_ts timestamp, "
+          "window_start timestamp, window_end timestamp, transaction_value bigint, amount float, n bigint, "
+          "mean double, sigma double")
+
+
+def arrival_clock() -> Column:
+    """Event time for topics whose messages carry none: when they are read."""
+    return F.current_timestamp()
+
+
+def text_folder(out: str) -> Callable[[DataFrame, str], None]:
+    """Publishes alerts as JSON text under ``out``, one folder per batch."""
+    return lambda alerts, step: publish_alerts(alerts, f"{out}/{step}")
+
+
+def kafka_topic(topic: str, options: dict) -> Callable[[DataFrame, str], None]:
+    """Publishes alerts as messages of a Kafka topic."""
+    return lambda alerts, step: publish_alerts(alerts, topic, "kafka", options)
+
+
+class AlertJob:
+    """Lands a micro-batch of messages and writes the alerts it completes."""
+
+    def __init__(self, out: str, keys: list[str], publish: Callable[[DataFrame, str], None],
+                 event_time: Column | None = None, size_s: int = config.WINDOW_SECONDS,
+                 slide_s: int = config.SLIDE_SECONDS, delay_s: int = config.WATERMARK_SECONDS):
+        self.out, self.keys, self.publish = out, keys, publish
+        self.event_time = F.col("timestamp") if event_time is None else event_time
+        self.size_s, self.slide_s, self.delay_us = size_s, slide_s, delay_s * MICROS
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Writes an empty batch before the first, for the first to build on."""
+        nothing = self._parsed(spark.createDataFrame([], MESSAGE))
+        place = "batch=-1"
+        nothing.write.mode("overwrite").parquet(f"{self.out}/messages/{place}")
+        rejected_messages(nothing).write.mode("overwrite").parquet(f"{self.out}/rejects/{place}")
+        spark.createDataFrame([], ALERTS).write.mode("overwrite").parquet(f"{self.out}/alerts/{place}/step=passed")
+        self._mark(spark, f"{place}/step=passed", None)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        landed = f"{self.out}/messages/batch={batch_id}"
+        self._unseen(batch, batch_id).write.mode("overwrite").parquet(landed)
+        rows = spark.read.parquet(landed)
+        rejected_messages(rows).write.mode("overwrite").parquet(f"{self.out}/rejects/batch={batch_id}")
+        before = self._watermark(spark, batch_id - 1)
+        newest = accepted_transactions(rows).agg(F.max(F.unix_micros("ts"))).first()[0]
+        reached = [before] if newest is None else [before, newest - self.delay_us]
+        after = max((w for w in reached if w is not None), default=None)
+        self._emit(spark, batch_id, "passed", before, after)
+
+    def close(self, spark: SparkSession) -> None:
+        """End of input: completes every window that is still open."""
+        last = spark.read.parquet(f"{self.out}/marks").agg(F.max("batch")).first()[0]
+        before = self._watermark(spark, last)
+        newest = self._transactions(spark, last).agg(F.max(F.unix_micros("ts"))).first()[0]
+        if newest is not None and before < newest + self.size_s * MICROS:
+            self._emit(spark, last, "closed", before, newest + self.size_s * MICROS)
+
+    def alerts(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.out}/alerts").select(*ALERT_COLUMNS)
+
+    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The parsed messages of a batch that no earlier batch has landed."""
+        # Offsets rise, so that few of the landed files reach up to here.
+        lowest = batch.agg(F.min("offset")).first()[0]
+        seen = batch.sparkSession.read.parquet(f"{self.out}/messages").filter(
+            (F.col("batch") < batch_id) & (F.col("offset") >= F.lit(lowest)))
+        new = batch.dropDuplicates(MESSAGE_KEY).join(seen.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+        return self._parsed(new)
+
+    def _parsed(self, messages: DataFrame) -> DataFrame:
+        """Typed fields or reject reason; only rejects keep their raw value."""
+        kept = F.when(F.col("reason").isNotNull(), F.col("value"))
+        parsed = parse_payloads(messages.withColumn("timestamp", self.event_time))
+        return parsed.withColumn("value", kept).drop("key", "timestampType")
+
+    def _transactions(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        landed = spark.read.parquet(f"{self.out}/messages").filter(F.col("batch") <= batch_id)
+        return accepted_transactions(landed).withColumn("seq", arrival_seq())
+
+    def _watermark(self, spark: SparkSession, batch_id: int) -> int | None:
+        marks = spark.read.schema(MARKS).option("recursiveFileLookup", "true").parquet(
+            f"{self.out}/marks/batch={batch_id}")
+        return marks.agg(F.max("watermark")).first()[0]
+
+    def _emit(self, spark: SparkSession, batch_id: int, step: str, before: int | None, after: int | None) -> None:
+        """Alerts of the windows ending after ``before`` and up to ``after``."""
+        place = f"batch={batch_id}/step={step}"
+        if after is not None and after != before:
+            bound = lambda us: None if us is None else to_ts(F.lit(us))
+            alerts = detect_alerts_between(self._transactions(spark, batch_id), bound(before), bound(after),
+                                           self.keys, self.size_s, self.slide_s)
+            alerts.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{self.out}/alerts/{place}")
+            self.publish(spark.read.parquet(f"{self.out}/alerts/{place}"), place)
+        self._mark(spark, place, after)
+
+    def _mark(self, spark: SparkSession, place: str, watermark: int | None) -> None:
+        spark.createDataFrame([(watermark,)], MARKS).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.out}/marks/{place}")
+
+
+def run_alert_stream(messages: DataFrame, job: AlertJob, checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Run the job over a stream of messages, from any source with the columns
+    of a topic, until the stream ends.
+
+    With the default trigger that is when all present messages are read, and
+    every window is closed.  With another, such as ``{"processingTime": "1
+    minute"}``, it runs until it is stopped, and open windows stay open.
+    """
+    job.prepare(messages.sparkSession)
+    query = (messages.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True})).start())
+    run_until_done(query)
+    if trigger is None:
+        job.close(messages.sparkSession)
+    return job.alerts(messages.sparkSession)
+
+
+def _alerts_of_topic_files(spark: SparkSession, folder: str, keys: list[str], name: str,
+                           files_per_trigger: int | None) -> DataFrame:
+    out, checkpoint = stream_location(spark, name, folder)
+    messages = read_stream(spark, folder, "tx_messages", MESSAGE, files_per_trigger)
+    return run_alert_stream(messages, AlertJob(out, keys, text_folder(f"{out}/published")), checkpoint)
+
+
+def detect_alerts_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    return _alerts_of_topic_files(spark, tables_dir, [], "alerts-stream", files_per_trigger)
+
+
+def detect_alerts_by_card_stream(spark: SparkSession, tables_dir: str,
+                                 files_per_trigger: int | None = None) -> DataFrame:
+    return _alerts_of_topic_files(spark, tables_dir, ["card_id"], "card-alerts-stream", files_per_trigger)
