@@ -20,9 +20,10 @@ def replay_safe_id(*parts) -> Column:
     """32 lower-case hex digits from the window key and bounds.
 
     Rerunning a job over the same data gives the same id, so retried writes
-    can be recognised downstream.
+    can be recognised downstream; pass times as numbers, whose text does not
+    depend on the session's time zone.
     """
-    return F.md5(F.concat_ws("|", *[F.coalesce(F.col(p).cast("string"), F.lit("")) for p in parts]))
+    return F.md5(F.concat_ws("|", *[F.coalesce((F.col(p) if isinstance(p, str) else p).cast("string"), F.lit("")) for p in parts]))
 
 
 def random_id() -> Column:

@@ -137,10 +137,3 @@ def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = card_txns(spark, tables_dir).dropDuplicates(["seq"])
     return t.select("seq", "card_id", "user_id", "latitude", "longitude", "transaction_value",
                     "spend_limit", "ts", utc_day("ts").alias("day"))
-
-
-def write_by_day(df: DataFrame, path: str) -> None:
-    """Write a table partitioned by ``day``; a rerun replaces only the days it
-    writes (dynamic partition overwrite), so rows are never duplicated."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))

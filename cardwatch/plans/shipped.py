@@ -53,7 +53,7 @@ def build_alerts(flagged: DataFrame, keys: list[str] | None = None) -> DataFrame
     data yields the same ids; the alert time is the window end.
     """
     keys = list(keys or [])
-    id_parts = [*keys, "window_start", "window_end"] if keys else ["window_start", "window_end"]
+    id_parts = [*keys, F.unix_micros("window_start"), F.unix_micros("window_end")]
     return flagged.select(
         replay_safe_id(*id_parts).alias("alert_id"),
         F.col("last_card_id").alias("card_id"),

@@ -2,17 +2,16 @@
 
 One Structured Streaming query runs ``AlertJob`` on each micro-batch:
 
-1. Messages not landed by an earlier batch are parsed and landed, each with
-   its typed fields or its reject reason.  Copies are found by message key in
-   the landed table, so however late a message comes, it is neither lost nor
-   counted twice.  Rejected messages also go to the quarantine table.
+1. The messages are landed: accepted ones as typed transactions, others in
+   quarantine with a reason.  However late a message comes, it is neither
+   lost nor landed twice.
 2. The watermark moves to the greatest event time seen minus 5 seconds, and
    the windows it has passed are computed from the landed rows, by the same
    distributed plan as over stored tables.  A late row thus counts in all of
    its windows that are still open, and in no other.
 3. Their alerts are added to the alert table and published.
 
-The landed table is all the state there is, besides one row per batch with
+The landed messages are all the state there is, besides one row per batch with
 the watermark.  Every output lies under its batch id, so a batch that is run
 again after a failure rewrites the same files.  A message broker has no such
 files: there a repeated batch publishes its alerts again, with equal ids.
@@ -32,12 +31,12 @@ from pyspark.sql import types as T
 
 from cardwatch import config
 from cardwatch.operators.time_units import MICROS, to_ts
-from cardwatch.plans.ingest import MESSAGE_KEY, accepted_transactions, arrival_seq, rejected_messages
+from cardwatch.plans.ingest import arrival_seq
 from cardwatch.plans.shipped import ALERT_COLUMNS, detect_alerts_between
 from cardwatch.schemas import MESSAGE
 from cardwatch.sinks.writers import publish_alerts
-from cardwatch.sources.payloads import parse_payloads
 from cardwatch.streaming.common import read_stream, run_until_done, stream_location
+from cardwatch.streaming.ingest import MessageLanding
 
 # The watermark in microseconds; windows ending at or before it are closed.
 MARKS = T.StructType([T.StructField("watermark", T.LongType())])
@@ -46,11 +45,6 @@ ALERTS = ("alert_id string, card_id bigint, fraud_type string, fraud_details str
           "mean double, sigma double")
 
 
-def arrival_clock() -> Column:
-    """Event time for topics whose messages carry none: when they are read."""
-    return F.current_timestamp()
-
-
 def text_folder(out: str) -> Callable[[DataFrame, str], None]:
     """Publishes alerts as JSON text under ``out``, one folder per batch."""
     return lambda alerts, step: publish_alerts(alerts, f"{out}/{step}")
@@ -68,26 +62,20 @@ class AlertJob:
                  event_time: Column | None = None, size_s: int = config.WINDOW_SECONDS,
                  slide_s: int = config.SLIDE_SECONDS, delay_s: int = config.WATERMARK_SECONDS):
         self.out, self.keys, self.publish = out, keys, publish
-        self.event_time = F.col("timestamp") if event_time is None else event_time
+        self.landing = MessageLanding(f"{out}/messages", event_time)
         self.size_s, self.slide_s, self.delay_us = size_s, slide_s, delay_s * MICROS
 
     def prepare(self, spark: SparkSession) -> None:
         """Writes an empty batch before the first, for the first to build on."""
-        nothing = self._parsed(spark.createDataFrame([], MESSAGE))
-        place = "batch=-1"
-        nothing.write.mode("overwrite").parquet(f"{self.out}/messages/{place}")
-        rejected_messages(nothing).write.mode("overwrite").parquet(f"{self.out}/rejects/{place}")
-        spark.createDataFrame([], ALERTS).write.mode("overwrite").parquet(f"{self.out}/alerts/{place}/step=passed")
-        self._mark(spark, f"{place}/step=passed", None)
+        place = "batch=-1/step=passed"
+        spark.createDataFrame([], ALERTS).write.mode("overwrite").parquet(f"{self.out}/alerts/{place}")
+        self._mark(spark, place, None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = f"{self.out}/messages/batch={batch_id}"
-        self._unseen(batch, batch_id).write.mode("overwrite").parquet(landed)
-        rows = spark.read.parquet(landed)
-        rejected_messages(rows).write.mode("overwrite").parquet(f"{self.out}/rejects/batch={batch_id}")
+        self.landing(batch, batch_id)
         before = self._watermark(spark, batch_id - 1)
-        newest = accepted_transactions(rows).agg(F.max(F.unix_micros("ts"))).first()[0]
+        newest = self.landing.transactions(spark, batch_id, batch_id).agg(F.max(F.unix_micros("ts"))).first()[0]
         reached = [before] if newest is None else [before, newest - self.delay_us]
         after = max((w for w in reached if w is not None), default=None)
         self._emit(spark, batch_id, "passed", before, after)
@@ -96,31 +84,19 @@ class AlertJob:
         """End of input: completes every window that is still open."""
         last = spark.read.parquet(f"{self.out}/marks").agg(F.max("batch")).first()[0]
         before = self._watermark(spark, last)
-        newest = self._transactions(spark, last).agg(F.max(F.unix_micros("ts"))).first()[0]
-        if newest is not None and before < newest + self.size_s * MICROS:
-            self._emit(spark, last, "closed", before, newest + self.size_s * MICROS)
+        if before is None:
+            return
+        # No message is newer than the watermark by more than the delay.
+        end = before + self.delay_us + self.size_s * MICROS
+        if not self._is_closed(spark, last):
+            self._emit(spark, last, "closed", before, end)
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.out}/alerts").select(*ALERT_COLUMNS)
 
-    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The parsed messages of a batch that no earlier batch has landed."""
-        # Offsets rise, so that few of the landed files reach up to here.
-        lowest = batch.agg(F.min("offset")).first()[0]
-        seen = batch.sparkSession.read.parquet(f"{self.out}/messages").filter(
-            (F.col("batch") < batch_id) & (F.col("offset") >= F.lit(lowest)))
-        new = batch.dropDuplicates(MESSAGE_KEY).join(seen.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
-        return self._parsed(new)
-
-    def _parsed(self, messages: DataFrame) -> DataFrame:
-        """Typed fields or reject reason; only rejects keep their raw value."""
-        kept = F.when(F.col("reason").isNotNull(), F.col("value"))
-        parsed = parse_payloads(messages.withColumn("timestamp", self.event_time))
-        return parsed.withColumn("value", kept).drop("key", "timestampType")
-
-    def _transactions(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        landed = spark.read.parquet(f"{self.out}/messages").filter(F.col("batch") <= batch_id)
-        return accepted_transactions(landed).withColumn("seq", arrival_seq())
+    def _is_closed(self, spark: SparkSession, batch_id: int) -> bool:
+        steps = spark.read.parquet(f"{self.out}/marks").filter(F.col("batch") == batch_id)
+        return not steps.filter("step = 'closed'").isEmpty()
 
     def _watermark(self, spark: SparkSession, batch_id: int) -> int | None:
         marks = spark.read.schema(MARKS).option("recursiveFileLookup", "true").parquet(
@@ -132,8 +108,8 @@ class AlertJob:
         place = f"batch={batch_id}/step={step}"
         if after is not None and after != before:
             bound = lambda us: None if us is None else to_ts(F.lit(us))
-            alerts = detect_alerts_between(self._transactions(spark, batch_id), bound(before), bound(after),
-                                           self.keys, self.size_s, self.slide_s)
+            rows = self.landing.transactions(spark, last=batch_id).withColumn("seq", arrival_seq())
+            alerts = detect_alerts_between(rows, bound(before), bound(after), self.keys, self.size_s, self.slide_s)
             alerts.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{self.out}/alerts/{place}")
             self.publish(spark.read.parquet(f"{self.out}/alerts/{place}"), place)
         self._mark(spark, place, after)

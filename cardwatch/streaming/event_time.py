@@ -150,7 +150,7 @@ def window_summaries_stream(spark: SparkSession, tables_dir: str, files_per_trig
 
 def detect_alerts_stream_event_time(spark: SparkSession, tables_dir: str,
                                     files_per_trigger: int | None = None) -> DataFrame:
-    out, ckpt = stream_location(spark, "window-summaries-stream", tables_dir)
+    out, ckpt = stream_location(spark, "event-time-alerts-stream", tables_dir)
     s = read_stream(spark, tables_dir, "card_txns", TRANSACTION, files_per_trigger)
     w = run_window_stream(spark, s, out, ckpt)
     return build_alerts(alerting_windows(w)).select(*ALERT_COLUMNS)

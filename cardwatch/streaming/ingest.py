@@ -1,15 +1,15 @@
 """Land the transaction topic continuously: typed rows and rejects.
 
-Two streaming queries read the same topic: one appends accepted rows to the
-transactions table, the other appends rejected messages with their reason.
-Both de-duplicate redeliveries by (topic, partition, offset) in the state
-store and write through the file sink, whose commit log makes the output
-exactly-once across restarts.
+Each micro-batch is parsed once and written under its batch id, accepted
+transactions apart from rejected messages, so a batch that is run again after
+a failure rewrites the same files.  Redelivered copies are found by message key
+in what is already landed: none is written twice, however late it comes, and
+there is no other state to keep.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.plans.ingest import MESSAGE_KEY, accepted_transactions, rejected_messages
@@ -17,35 +17,53 @@ from cardwatch.schemas import MESSAGE
 from cardwatch.sources.payloads import parse_payloads
 from cardwatch.streaming.common import read_stream, run_until_done, stream_location
 
+LANDED = ("value binary, topic string, partition int, offset bigint, timestamp timestamp, reason string, "
+          "card_id bigint, user_id bigint, latitude double, longitude double, transaction_value bigint, "
+          "spend_limit bigint, batch bigint, accepted boolean")
 
-def start_ingest(messages: DataFrame, accepted_path: str, rejected_path: str, checkpoint: str,
-                 trigger: dict | None = None):
-    """Start the two landing queries; returns them."""
-    trigger = trigger or {"availableNow": True}
-    parsed = parse_payloads(messages.dropDuplicates(MESSAGE_KEY))
-    acc = (accepted_transactions(parsed).writeStream.format("parquet")
-           .option("path", accepted_path).option("checkpointLocation", checkpoint + "/accepted")
-           .outputMode("append").trigger(**trigger).start())
-    rej = (rejected_messages(parsed).writeStream.format("parquet")
-           .option("path", rejected_path).option("checkpointLocation", checkpoint + "/rejected")
-           .outputMode("append").trigger(**trigger).start())
-    return acc, rej
+
+def arrival_clock() -> Column:
+    """Event time for topics whose messages carry none: when they are read."""
+    return F.current_timestamp()
+
+
+class MessageLanding:
+    """Lands micro-batches of messages in a folder, each message once."""
+
+    def __init__(self, folder: str, event_time: Column | None = None):
+        self.folder = folder
+        self.event_time = F.col("timestamp") if event_time is None else event_time
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(MESSAGE_KEY)
+        if batch_id:
+            # Offsets rise, so that few of the landed files reach up to here.
+            lowest = batch.agg(F.min("offset")).first()[0]
+            seen = self._landed(batch.sparkSession).filter(
+                (F.col("batch") < batch_id) & (F.col("offset") >= F.lit(lowest)))
+            new = new.join(seen.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+        parsed = parse_payloads(new.withColumn("timestamp", self.event_time).drop("key", "timestampType"))
+        accepted = F.col("reason").isNull()
+        (parsed.withColumn("value", F.when(~accepted, F.col("value"))).withColumn("accepted", accepted)
+         .write.mode("overwrite").partitionBy("accepted").parquet(f"{self.folder}/batch={batch_id}"))
+
+    def transactions(self, spark: SparkSession, first: int = 0, last: int | None = None) -> DataFrame:
+        """Accepted transactions of the batches ``first`` to ``last``."""
+        rows = self._landed(spark).filter(F.col("accepted") & (F.col("batch") >= first))
+        return accepted_transactions(rows if last is None else rows.filter(F.col("batch") <= last))
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        """Rejected messages with their raw value and reason."""
+        return rejected_messages(self._landed(spark).filter(~F.col("accepted")))
+
+    def _landed(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(LANDED).parquet(self.folder)
 
 
 def ingest_transactions_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    out, ckpt = stream_location(spark, "landed-transactions", tables_dir)
-    msgs = read_stream(spark, tables_dir, "tx_messages", MESSAGE, files_per_trigger)
-    for q in start_ingest(msgs, out + "/transactions", out + "/rejects", ckpt):
-        run_until_done(q)
-    return spark.read.schema(_landed_schema()).parquet(out + "/transactions")
-
-
-def _landed_schema():
-    from pyspark.sql import types as T
-    return T.StructType([
-        T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()), T.StructField("ts", T.TimestampType()),
-        T.StructField("card_id", T.LongType()), T.StructField("user_id", T.LongType()),
-        T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
-        T.StructField("transaction_value", T.LongType()), T.StructField("spend_limit", T.LongType()),
-    ])
+    out, checkpoint = stream_location(spark, "landed-messages", tables_dir)
+    landing = MessageLanding(out)
+    query = (read_stream(spark, tables_dir, "tx_messages", MESSAGE, files_per_trigger).writeStream
+             .foreachBatch(landing).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_until_done(query)
+    return landing.transactions(spark)

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 import subprocess
 import sys
 
@@ -18,6 +19,7 @@ from cardwatch.schemas import MESSAGE
 from cardwatch.sources.tables import tx_messages
 from cardwatch.streaming import alerts
 from cardwatch.streaming.common import read_stream
+from cardwatch.streaming.ingest import MessageLanding
 
 T0 = dt.datetime(2024, 5, 6, 12, tzinfo=dt.timezone.utc)
 
@@ -59,7 +61,7 @@ def test_late_messages_count_and_are_quarantined(spark, stream):
     run(OPEN)
     _add(folder, 2, [(32, 300, _pay(900))])
     got = run()
-    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    rejects = MessageLanding(f"{out}/messages").rejects(spark).collect()
     assert [(r.offset, r.reason, bytes(r.raw_value)) for r in rejects] == [(31, "malformed", b"{bad")]
     whole = [r for r in got if r.window_end > (T0 + dt.timedelta(seconds=300)).replace(tzinfo=None)
              and r.window_start <= T0.replace(tzinfo=None)]
@@ -90,11 +92,13 @@ def test_published_messages_match_the_alert_table(spark, stream):
 
 
 @pytest.mark.parametrize("job, keys", [(alerts.detect_alerts_stream, []), (alerts.detect_alerts_by_card_stream, ["card_id"])])
-def test_one_batch_gives_the_alerts_of_the_stored_table(spark, sf01, job, keys):
+def test_one_batch_gives_the_alerts_of_the_stored_table(spark, sf01, tmp_path, job, keys):
+    # A stream resumes where it stopped over the same folder, so it gets a new one.
+    shutil.copy(f"{sf01}/tx_messages.parquet", tmp_path)
     accepted = accepted_transactions(parsed_messages(tx_messages(spark, sf01))).withColumn("seq", arrival_seq())
     order = ["window_start", "card_id"]
     want = detect_alerts(accepted, keys).select(*ALERT_COLUMNS).toPandas().sort_values(order, ignore_index=True)
-    got = job(spark, sf01).toPandas().sort_values(order, ignore_index=True)
+    got = job(spark, str(tmp_path)).toPandas().sort_values(order, ignore_index=True)
     assert len(got)
     pd.testing.assert_frame_equal(got, want)
 
