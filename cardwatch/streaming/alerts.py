@@ -144,9 +144,9 @@ def _alerts_of_topic_files(spark: SparkSession, folder: str, keys: list[str], na
 
 
 def detect_alerts_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    return _alerts_of_topic_files(spark, tables_dir, [], "alerts-stream", files_per_trigger)
+    return _alerts_of_topic_files(spark, tables_dir, [], "alert-job", files_per_trigger)
 
 
 def detect_alerts_by_card_stream(spark: SparkSession, tables_dir: str,
                                  files_per_trigger: int | None = None) -> DataFrame:
-    return _alerts_of_topic_files(spark, tables_dir, ["card_id"], "card-alerts-stream", files_per_trigger)
+    return _alerts_of_topic_files(spark, tables_dir, ["card_id"], "card-alert-job", files_per_trigger)
