@@ -18,11 +18,12 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
-from cardwatch.llm import text
+from cardwatch.llm import scratch, text
 
 MIN_CHARS = 16
 DICTIONARY_WORDS = 5000
 TRAINING_FINDINGS = 20_000
+TRAINING_PARTITIONS = 8
 TREES, DEPTH = 40, 8
 THRESHOLD = 0.5
 
@@ -87,7 +88,10 @@ def train(findings: DataFrame, dictionary: frozenset[str], limit: int = TRAINING
     share = min(1.0, limit / max(1, findings.count()))
     chosen = findings.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     labelled = candidates(chosen, dictionary).join(chosen.select("doc_id", "is_secret"), "doc_id")
-    rows = labelled.select(array_to_vector("features").alias("features"), F.col("is_secret").cast("double").alias("label"))
+    # The forest reads its rows many times and keeps statistics for each
+    # partition, so the bounded sample is stored and read in a few.
+    stored = scratch.written(labelled.select("features", "is_secret"), "findings").coalesce(TRAINING_PARTITIONS)
+    rows = stored.select(array_to_vector("features").alias("features"), F.col("is_secret").cast("double").alias("label"))
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(rows)
 
 
