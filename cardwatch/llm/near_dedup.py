@@ -40,6 +40,8 @@ SIMILARITY = 0.8
 COORDINATES = 32
 MATCHES = 12
 BLOCK_SHINGLES = 1 << 17
+# Comparing takes memory with the square of a block's documents, too.
+BLOCK_DOCUMENTS = 2000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -149,7 +151,7 @@ def _blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """Deals each merged list into blocks of bounded size and names, for each
     row, the pairs of blocks in which it takes part."""
     sizes = members.groupBy("hub").agg(F.sum("n_shingles").alias("_sum"), F.count("*").alias("_n")).filter("_n > 1")
-    parts = F.ceil(F.col("_sum") / block_shingles).cast("int")
+    parts = F.ceil(F.greatest(F.col("_sum") / block_shingles, F.col("_n") / BLOCK_DOCUMENTS)).cast("int")
     return (
         members.join(sizes, "hub").withColumn("_parts", parts)
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("_parts")).cast("int"))

@@ -89,6 +89,14 @@ def test_blocks_find_the_same_links(docs, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(rows).collect()} == {0}
 
 
+def test_blocks_of_short_texts_are_bounded(spark):
+    members = spark.range(9000).selectExpr("1L AS hub", "id AS doc_id", "12L AS n_shingles", "array(id) AS coords")
+    blocks = near_dedup._blocks(members, near_dedup.BLOCK_SHINGLES).groupBy("low", "high").count().collect()
+    parts = 1 + max(b.high for b in blocks)
+    assert len(blocks) == parts * (parts + 1) // 2
+    assert max(b["count"] for b in blocks) < 2.2 * near_dedup.BLOCK_DOCUMENTS
+
+
 def test_token_files_round_trip(docs):
     model = token_files.tokenizer_model()
     texts = [prose(1, 50), "a  b", " \n x.\t y", "don't, it's 5.5. _.", "é. ½, a b", "x\0 y", None, ""]
