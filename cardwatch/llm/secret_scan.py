@@ -1,7 +1,7 @@
 """Finding secrets in documents, with a random forest against false alarms.
 
-Any long run of key-like characters is a candidate; most are checksums, ids,
-paths or long words.  A forest trained on labelled findings tells them apart
+Any long run of key-like characters is a candidate, and so is any value that is
+assigned to a name like "password"; most are checksums, ids, paths or words.  A forest trained on labelled findings tells them apart
 by the candidate's length and character transitions, how much of it dictionary
 words cover, whether it stands in a path, and the words beside it.
 """
@@ -28,15 +28,25 @@ TREES, DEPTH = 40, 8
 THRESHOLD = 0.5
 
 # Runs of characters that keys, tokens and hashes are made of, with a digit.
-CANDIDATE = re.compile(r"(?<![\w+/=.-])(?=[\w+/=.-]*\d)[A-Za-z0-9_+/=.-]{%d,}" % MIN_CHARS)
+RUN = re.compile(r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*\d)[A-Za-z0-9_+/=.-]{%d,}" % MIN_CHARS, re.A)
+# Whatever is assigned to a name like that of a key.
+ASSIGNED = re.compile(
+    r"""(?i:key|token|secret|passwor[dt]|passwd|passphrase|pass|pwd|pin|credentials?|auth)[\w-]*["'\]]*[ \t]*(?:=>|:=|=|:)[ \t]*"""
+    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|([^\s"']\S*))""")
 NEIGHBOUR_BUCKETS = 48
 _BESIDE = 60
 _WORD = re.compile(r"\w+")
 
 
+def candidate_spans(value: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in a text, in order."""
+    runs = {m.span() for m in RUN.finditer(value)}
+    return sorted(runs | {m.span(m.lastindex) for m in ASSIGNED.finditer(value)})
+
+
 def features(before: str, candidate: str, after: str, dictionary: frozenset[str]) -> list[float]:
     """The numbers the forest decides by."""
-    codes = np.frombuffer(candidate.encode(), np.uint8)
+    codes = np.frombuffer(candidate.encode("utf-8", "surrogatepass"), np.uint8)
     kinds = np.select([(codes >= 48) & (codes <= 57), (codes >= 97) & (codes <= 122), (codes >= 65) & (codes <= 90)], [0, 1, 2], 3)
     moves = np.bincount(kinds[:-1] * 4 + kinds[1:], minlength=16) / max(1, len(codes) - 1)
     letters = "".join(re.findall("[A-Za-z]", candidate)).lower()
@@ -72,9 +82,9 @@ def candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
             found = []
             for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 value = value.as_py() or ""
-                for m in CANDIDATE.finditer(value):
-                    found.append({"doc_id": doc_id, "start": m.start(), "candidate": m[0], "features": features(
-                        value[max(0, m.start() - _BESIDE):m.start()], m[0], value[m.end():m.end() + _BESIDE], shared.value)})
+                for start, end in candidate_spans(value):
+                    found.append({"doc_id": doc_id, "start": start, "candidate": value[start:end], "features": features(
+                        value[max(0, start - _BESIDE):start], value[start:end], value[end:end + _BESIDE], shared.value)})
             yield pa.RecordBatch.from_pylist(found, schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

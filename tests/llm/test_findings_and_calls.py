@@ -14,6 +14,16 @@ def test_secrets_are_told_from_checksums(spark):
     assert {r.doc_id: r.is_secret for r in got} == {i: bool(i % 2) for i in range(20)}
 
 
+def test_short_and_unusual_secrets_are_candidates():
+    found = lambda value: [value[a:b] for a, b in secret_scan.candidate_spans(value)]
+    # Made-up credentials.
+    assert found('db_password = "p@ss!w&rd" # x') == ["p@ss!w&rd"]
+    assert found("PASSWORD: hunter2\napi-key=abc$def") == ["hunter2", "abc$def"]
+    assert found("{'secret': 'onlyletters'}") == ["onlyletters"]
+    assert found("\u5bc6\u94a5ab12cd34ef56ab12cd34") == ["ab12cd34ef56ab12cd34"]
+    assert found("no assignment, only words") == []
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     call = lambda i, args, uses=(), name="find": {"id": i, "name": name, "arguments": args, "uses": list(uses)}
     calls = [call("b", '{"q": "x", "n": 2}', ["a"]), call("a", '{"n":1,"q":"y"}'), call("c", '{"n": "two"}', ["d"]),
