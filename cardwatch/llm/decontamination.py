@@ -17,6 +17,9 @@ from cardwatch.llm import scratch, text
 
 WINDOW = 5
 MIN_COVERAGE = 0.8
+# An unbroken run also counts if it has half the words of the item, but at least
+# the first number of words, or if it reaches the second.
+MIN_RUN, LONG_RUN = 12, 25
 # Windows with fewer plain words say too little.
 MIN_PLAIN_WORDS = 3
 # Benchmark windows up to this number (some 100 MB) are sent to every task.
@@ -39,50 +42,96 @@ def _bare(column: Column) -> Column:
     return F.translate(column, text.SPACES[1:] + PUNCTUATION, " " * len(text.SPACES[1:]))
 
 
-def template(column: Column) -> Column:
-    """The text in lower case without punctuation, with one placeholder for
-    each number, unit and name.
+def _filled(column: Column) -> Column:
+    """The text with placeholders for numbers and units.
 
-    A number is a word of digits and signs, a unit follows a number, and a
-    name is a capitalised word within a sentence.  Most texts hold no digit
-    and skip the first two.
+    A number is a word of digits and signs, a unit follows a number.  Most
+    texts hold no digit and skip both.
     """
     value = F.coalesce(column, F.lit(""))
     numbers = F.regexp_replace(value, rf"(?<![^{_GAP}])[^\p{{L}}{_GAP}]*[0-9][^\p{{L}}{_GAP}]*(?![^{_GAP}])", NUMBER)
     units = F.regexp_replace(numbers, rf"(?i)(?<=<num>[{_GAP}])({UNITS})(?=[.,;:!?)]*(?:[{_GAP}]|$))", UNIT)
-    filled = F.when(value.rlike("[0-9]"), units).otherwise(value)
-    names = F.regexp_replace(filled, rf"\p{{Lu}}(?<=[\p{{L}},;>][{_GAP}]\p{{Lu}})[\p{{Ll}}'’-]+", NAME)
-    return F.lower(_bare(names))
+    return F.when(value.rlike("[0-9]"), units).otherwise(value)
+
+
+def templates(rows: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and the words of each text in lower case without punctuation,
+    with one placeholder for each number, unit and name: ``plain`` and
+    ``named``.
+
+    A name is a capitalised word within a sentence.  In ``named`` the same
+    word is a name at the start of a sentence too; it is null if that changes
+    nothing.  A passage may stand in a text that uses its first words as names
+    elsewhere, so both forms are compared.
+    """
+    inner = rf"\p{{Lu}}(?<=[\p{{L}},;>][{_GAP}]\p{{Lu}})[\p{{Ll}}"
+    filled = rows.select(*keys, _filled(F.col("text")).alias("filled"))
+    found = filled.select(*keys, F.regexp_replace("filled", inner + "'’-]+", NAME).alias("value"),
+                          F.regexp_extract_all("filled", F.lit(inner + "-]+"), F.lit(0)).alias("names"))
+    first = F.regexp_extract_all("value", F.lit(r"(?<!\p{L})\p{Lu}[\p{Ll}-]+"), F.lit(0))
+    again = found.select(*keys, "value", F.when(F.size("names") > 0, F.array_intersect(first, "names")).alias("again"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("again", "|"), F.lit(r")(?:['’]\p{Ll}*)?(?![\p{L}'’-])"))
+    words = lambda value: text.words(F.lower(_bare(value)))
+    return again.select(*keys, words(F.col("value")).alias("plain"), F.when(
+        F.size("again") > 0, words(F.regexp_replace("value", pattern, F.lit(NAME)))).alias("named"))
 
 
 def _windows(rows: DataFrame, key: str, window: int) -> DataFrame:
-    """``key``, ``at`` and the hash of each template window."""
-    hashes = text.window_hashes(text.words(template(F.col("text"))), window)
-    return rows.select(key, F.posexplode(hashes).alias("at", "window"))
+    """``key``, ``at`` and the hash of each template window, of both forms
+    where they differ."""
+    hashes = templates(rows, key).select(
+        key, text.window_hashes(F.col("plain"), window).alias("plain"),
+        F.when(F.col("named").isNotNull(), text.window_hashes(F.col("named"), window)).alias("named"))
+    other = F.transform("named", lambda h, i: F.when(h != F.get("plain", i), h))
+    return (hashes.select(key, F.size("plain").alias("n"), F.posexplode(F.concat("plain", F.coalesce(
+        other, F.array().cast("array<bigint>")))).alias("at", "window"))
+        .filter("window is not null").select(key, (F.col("at") % F.col("n")).alias("at"), "window"))
+
+
+def _covered(places: Column, window: int) -> Column:
+    """The number of words in the windows at ``places``."""
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + (window - 1))))))
+
+
+def _longest_run(places: Column, window: int) -> Column:
+    """The words of the longest part that windows at ``places`` cover without
+    a gap."""
+    def longer(run: Column, at: Column) -> Column:
+        start = F.when(at - run["last"] <= window, run["start"]).otherwise(at)
+        return F.struct(start.alias("start"), at.alias("last"), F.greatest(run["best"], at + window - start).alias("best"))
+
+    none = F.struct(F.lit(-2 * window).alias("start"), F.lit(-2 * window).alias("last"), F.lit(0).alias("best"))
+    return F.aggregate(F.array_sort(places), none, longer, lambda run: run["best"])
+
+
+def _enough_run(n_words: Column) -> Column:
+    return F.greatest(F.lit(MIN_RUN), F.least(F.lit(LONG_RUN), n_words / 2))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Windows of the benchmark that hold enough plain words, with the number
-    of such windows of their item."""
+    """Windows of the benchmark that hold enough plain words, in both forms,
+    with the number of words that such windows cover in their item."""
     plain = F.size(F.filter("run", lambda w: ~w.isin(NUMBER, UNIT, NAME)))
-    words = benchmark.filter("item_id is not null").select("item_id", text.words(template(F.col("text"))).alias("words"))
+    forms = templates(benchmark.filter("item_id is not null"), "item_id").select(
+        "item_id", F.explode(F.array_distinct(F.array("plain", F.coalesce("named", "plain")))).alias("words"))
     runs = (
-        words.filter(F.size("words") >= window)
+        forms.filter(F.size("words") >= window)
         .select("item_id", "words", F.posexplode(F.expr(f"sequence(1, size(words) - {window} + 1)")).alias("item_at", "start"))
         .select("item_id", "item_at", F.slice("words", F.col("start"), window).alias("run"))
         .filter(plain >= min(MIN_PLAIN_WORDS, window))
         .select("item_id", "item_at", text.bind(F.col("run"), lambda run: F.xxhash64(
-            *[F.xxhash64(F.get(run, F.lit(k))) for k in range(window)])).alias("window"))
+            *[F.xxhash64(F.get(run, F.lit(k))) for k in range(window)])).alias("window")).distinct()
     )
-    sizes = runs.groupBy("item_id").agg(F.count("*").alias("n_windows"))
+    sizes = runs.groupBy("item_id").agg(_covered(F.collect_set("item_at"), window).alias("n_words"))
     return runs.join(sizes, "item_id")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                  min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """The benchmark items found in each document: ``doc_id``, ``item_id``,
-    ``coverage`` (share of the item's template windows found with consistent
-    slots) and ``same_values`` (true for a literal copy).
+    ``coverage`` (share of the item's words in template windows found with
+    consistent slots) and ``same_values`` (true if no value was replaced).
+    An item counts from ``min_coverage``, or with a long unbroken run of words.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  Null and empty texts match nothing, nor do items shorter than a
@@ -93,12 +142,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     items = scratch.written(benchmark_windows(benchmark, window), "benchmark-windows")
     small = items.count() <= BROADCAST_WINDOWS
     hits = (_windows(docs, "doc_id", window).join(F.broadcast(items) if small else items, "window")
-            .select("doc_id", "at", "item_id", "item_at", "n_windows").distinct())
+            .select("doc_id", "at", "item_id", "item_at", "n_words").distinct())
     # Most hits are single windows; only pairs that can reach the coverage go on.
     hits = scratch.written(hits, "benchmark-hits")
     likely = scratch.written(
-        hits.groupBy("doc_id", "item_id", "n_windows").agg(F.count_distinct("item_at").alias("n"))
-        .filter(F.col("n") >= min_coverage * F.col("n_windows")).select("doc_id", "item_id"), "benchmark-likely")
+        hits.groupBy("doc_id", "item_id", "n_words").agg(_covered(F.collect_set("item_at"), window).alias("n"))
+        .filter(F.col("n") >= F.least(min_coverage * F.col("n_words"), _enough_run(F.col("n_words")))).select("doc_id", "item_id"), "benchmark-likely")
     hits = hits.join(likely, ["doc_id", "item_id"])
     slots = _slots(docs.join(likely.select("doc_id").distinct(), "doc_id"), "doc_id", hits.select("doc_id", "at"), window)
     asked = _slots(benchmark.select("item_id", "text"), "item_id",
@@ -107,31 +156,36 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     # Windows at one distance between document and item belong to one copy.
     copies = (
         hits.join(slots, ["doc_id", "at"]).join(asked, ["item_id", "item_at"])
-        .select("doc_id", "item_id", "n_windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-                F.arrays_zip(F.col("item_values").alias("item"), F.col("values").alias("doc")).alias("pairs"))
-        .groupBy("doc_id", "item_id", "n_windows", "shift")
+        .select("doc_id", "item_id", "n_words", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
+                F.filter(F.zip_with("item_values", "values", lambda item, doc: F.struct(
+                    item["word"].alias("item"), doc["word"].alias("doc"), item["slot"].alias("slot"))), lambda p: p["slot"]).alias("pairs"))
+        .groupBy("doc_id", "item_id", "n_words", "shift")
         .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     )
     item_values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
     return (
         copies.filter(F.size("pairs") == item_values)
         .withColumn("same", F.forall("pairs", lambda p: p["item"] == p["doc"]))
-        .groupBy("doc_id", "item_id", "n_windows")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n"), F.every("same").alias("same_values"))
-        .withColumn("coverage", F.col("n") / F.col("n_windows")).filter(F.col("coverage") >= min_coverage)
+        .groupBy("doc_id", "item_id", "n_words")
+        .agg(_covered(F.array_distinct(F.flatten(F.collect_set("found"))), window).alias("n"),
+             F.max(_longest_run(F.col("found"), window)).alias("run"), F.every("same").alias("same_values"))
+        .withColumn("coverage", F.least(F.lit(1.0), F.col("n") / F.col("n_words")))
+        .filter((F.col("coverage") >= min_coverage) | (F.col("run") >= _enough_run(F.col("n_words"))))
         .select("doc_id", "item_id", "coverage", "same_values")
     )
 
 
 def _slots(rows: DataFrame, key: str, places: DataFrame, window: int) -> DataFrame:
-    """The original words behind the placeholders of the named windows."""
+    """The original words of the named windows, and which of them are behind
+    placeholders."""
     # Words of punctuation alone have no place in the template.
     originals = F.filter(text.words(F.col("text")), lambda w: _bare(w) != "")
-    pairs = F.arrays_zip(originals.alias("word"), text.words(template(F.col("text"))).alias("template"))
-    words = rows.dropDuplicates([key]).select(key, pairs.alias("words"))
-    filled = F.filter(F.slice("words", F.col("at") + 1, window), lambda w: w["template"].rlike("^<(num|unit|name)>"))
-    return places.distinct().join(words, key).select(
-        key, "at", F.transform(filled, lambda w: F.lower(_bare(w["word"]))).alias("values"))
+    template = F.coalesce("named", "plain")
+    words = templates(rows.dropDuplicates([key]), key, "text").select(
+        key, F.arrays_zip(originals.alias("word"), template.alias("template")).alias("words"))
+    return places.distinct().join(words, key).select(key, "at", F.transform(
+        F.slice("words", F.col("at") + 1, window),
+        lambda w: F.struct(F.lower(_bare(w["word"])).alias("word"), w["template"].isin(NUMBER, UNIT, NAME).alias("slot"))).alias("values"))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -140,6 +140,18 @@ def test_reparameterised_questions(docs, spark, question, leaks, same):
         assert found[0].same_values == same
 
 
+def test_edited_partial_and_renamed_questions(docs, spark):
+    item = prose(7, 39).split()
+    named = "Natalia sold 48 clips to her friends. Natalia then sold 24 more. How many did Natalia sell?"
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, named)], "item_id long, text string")
+    edited = [*item[:12], "other", *item[13:25], "words", *item[26:]]
+    texts = [" ".join(edited), " ".join(item[:29]), " ".join(item[:9]), named.replace("Natalia", "Maria"),
+             named + " We saw How and Natalia."]
+    rows = docs([(i, f"{prose(20 + i, 30)}.\n{t}\n{prose(40 + i, 30)}", "en", "a") for i, t in enumerate(texts)])
+    found = {(r.doc_id, r.item_id): r.same_values for r in decontamination.leaked_items(rows, benchmark).collect()}
+    assert found == {(0, 1): True, (1, 1): True, (3, 2): False, (4, 2): True}
+
+
 def test_page_text_leaves_the_frame_out(spark):
     frame = ("<html><body><nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>T &amp; {0}</h1><p>First  {0}<br>line"
              "<p>a < b</article><section id=comments><p>Well said, and a long comment it is.</section></body>")
