@@ -139,7 +139,9 @@ def sorted_by_length(counted: DataFrame, corpus: Corpus) -> DataFrame:
 
     measured = counted.filter(F.size("ids") > 0).mapInArrow(
         measure, "doc_id long, n long, ids array<int>, times array<long>, length double")
-    return measured.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
+    # Copies are equally long; their ids keep them from landing in one task.
+    order = (F.desc("length"), F.col("doc_id"))
+    return measured.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 class Bucket:
