@@ -2,9 +2,10 @@
 
 A plain ``Window.partitionBy(card)`` puts a card's whole history in one task;
 a card-testing bot can hold a large share of all rows.  Here each key's
-history is cut into time chunks, window functions run per ``(key, chunk)``,
-and rows that need rows of earlier chunks get them from a small carry table
-built from per-chunk summaries:
+history is cut into chunks: spans of time (or of positions), and for keys that
+are busy in a span, parts of it according to their number of rows.  Window
+functions run per ``(key, chunk)``, and rows that need rows of earlier chunks
+get them from a small carry table built from per-chunk summaries:
 
 * trailing values: each chunk's last ``m`` values; a chunk's carry is the last
   ``m`` values of the chunks before it (at most ``m`` chunks back, since every
@@ -12,6 +13,10 @@ built from per-chunk summaries:
 * running sums: each chunk's count, sum and sum of squares, summed over the
   chunks before it.
 
+A history that began before the rows at hand is passed as ``before``: one more
+summary per key, ahead of all chunks.  Streams keep it between batches.
+
+Copies of a row sit next to each other in a sorted chunk and are dropped there.
 Sums are exact decimals, so statistics do not depend on how rows were split.
 With no key the whole table is one series cut into short chunks, which keeps
 it parallel; only the per-chunk carry table is ordered as one series.
@@ -19,13 +24,20 @@ it parallel; only the per-chunk carry table is ordered as one series.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cardwatch.operators.time_units import MICROS, unit_start
+from cardwatch.operators.time_units import MICROS
 
 ORDER = ("ts", "seq")
 DEC = "decimal(38,0)"
+CHUNK_ROWS = 100_000
+# The list of busy keys is sent to all tasks up to this many rows.
+MAX_BROADCAST_ROWS = 100_000
+BEFORE_ALL = -(1 << 62)
 
 
 def last_n(arr: Column, n: int) -> Column:
@@ -34,37 +46,65 @@ def last_n(arr: Column, n: int) -> Column:
     return F.when(size <= n, arr).otherwise(F.slice(arr, size - F.lit(n) + 1, F.lit(n)))
 
 
-def _chunked(df: DataFrame, chunk_s: int) -> DataFrame:
-    return df.withColumn("_chunk", unit_start("ts", chunk_s * MICROS))
+def in_chunks(df: DataFrame, keys: Sequence[str], span: int, order: Sequence[str] = ORDER,
+              chunk_rows: int | None = None) -> DataFrame:
+    """Adds ``_chunk``, which rises with ``order`` within a key.
 
-
-def with_preceding_values(df: DataFrame, keys: list[str], value: str, m: int,
-                          chunk_s: int, out: str = "preceding") -> DataFrame:
+    A chunk is ``span`` seconds, or positions if the order is a number.  Where
+    a key has over ``chunk_rows`` rows in it, it is cut into equal parts that
+    hold half as many on average.  These cases are counted first, from the key
+    and order columns alone, and are few.
+    """
+    chunk_rows = chunk_rows or CHUNK_ROWS
+    at, width = F.col(order[0]), span
+    if isinstance(df.schema[order[0]].dataType, T.TimestampType):
+        at, width = F.unix_micros(order[0]), span * MICROS
+    start = at - F.pmod(at, F.lit(width))
+    busy = (df.groupBy(*keys, start.alias("_chunk")).agg(F.count("*").alias("_n")).filter(F.col("_n") > chunk_rows)
+            .withColumn("_part", F.greatest(F.lit(1), F.floor(width * chunk_rows / (2 * F.col("_n"))))).drop("_n"))
+    df = df.withColumn("_chunk", start)
+    n_busy = busy.count()
+    if not n_busy:
+        return df
+    df = df.join(F.broadcast(busy) if n_busy <= MAX_BROADCAST_ROWS else busy, [*keys, "_chunk"], "left")
+    return df.withColumn("_chunk", F.coalesce(at - F.pmod(at - F.col("_chunk"), F.col("_part")), "_chunk")).drop("_part")
+
+
+def _sorted_chunks(df: DataFrame, keys: Sequence[str], span: int, order: Sequence[str], unique: bool):
+    """The rows in chunks, copies dropped, and the window of a chunk."""
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    df = in_chunks(df, keys, span, order)
+    if not unique:
+        df = df.withColumn("_same", F.lag(order[-1]).over(w)).filter(
+            F.col("_same").isNull() | (F.col("_same") != F.col(order[-1]))).drop("_same")
+    return df, w
+
+
+def with_preceding_values(df: DataFrame, keys: Sequence[str], value: str, m: int, span: int, out: str = "preceding",
+                          order: Sequence[str] = ORDER, unique: bool = True, before: DataFrame | None = None) -> DataFrame:
     """Add ``out``: array of the up to ``m`` values just before each row of its key.
 
-    Order is ``(ts, seq)``; ``df`` must hold one row per transaction.
+    Rows with an equal last column of ``order`` are copies, and dropped unless
+    ``unique`` says there are none.  ``before`` has the keys and ``values``,
+    the last values ahead of ``df``.
     """
-    d = _chunked(df, chunk_s)
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*ORDER)
+    d, w = _sorted_chunks(df, keys, span, order, unique)
     d = d.withColumn("_pos", F.row_number().over(w)).withColumn(
         "_local", F.collect_list(value).over(w.rowsBetween(-m, -1))
     )
     tails = d.groupBy(*keys, "_chunk").agg(
         F.max_by(F.concat(F.col("_local"), F.array(F.col(value))), "_pos").alias("_tail")
     ).withColumn("_tail", last_n(F.col("_tail"), m))
+    if before is not None:
+        tails = tails.unionByName(before.select(*keys, F.lit(BEFORE_ALL).alias("_chunk"), F.col("values").alias("_tail")))
     wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(-m, -1)
     carry = tails.select(
         *keys, "_chunk", last_n(F.flatten(F.collect_list("_tail").over(wc)), m).alias("_carry")
     )
-    empty = F.array().cast(f"array<{d.schema[value].dataType.simpleString()}>")
-    head = (
-        d.filter(F.col("_pos") <= m)
-        .join(carry, [*keys, "_chunk"], "left")
-        .withColumn(out, last_n(F.concat(F.coalesce(F.col("_carry"), empty), F.col("_local")), m))
-        .drop("_carry")
-    )
-    rest = d.filter(F.col("_pos") > m).withColumn(out, F.col("_local"))
-    return head.unionByName(rest).drop("_local", "_pos", "_chunk")
+    joined = last_n(F.concat(F.coalesce(F.col("_carry"), F.array().cast(d.schema["_local"].dataType)), F.col("_local")), m)
+    return (d.join(carry, [*keys, "_chunk"], "left")
+            .withColumn(out, F.when(F.col("_pos") > m, F.col("_local")).otherwise(joined))
+            .select(*df.columns, out))
 
 
 def array_sums(arr: Column) -> tuple[Column, Column, Column]:
@@ -75,12 +115,16 @@ def array_sums(arr: Column) -> tuple[Column, Column, Column]:
     return F.size(arr).cast("bigint"), s1, s2
 
 
-def with_running_sums(df: DataFrame, keys: list[str], value: str, chunk_s: int,
-                      prefix: str = "run_") -> DataFrame:
+def with_running_sums(df: DataFrame, keys: Sequence[str], value: str, span: int, prefix: str = "run_",
+                      order: Sequence[str] = ORDER, unique: bool = True, before: DataFrame | None = None) -> DataFrame:
     """Add ``run_n``, ``run_s1``, ``run_s2``: count, sum and sum of squares of
-    ``value`` over the key's rows up to and including each row."""
-    d = _chunked(df, chunk_s)
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    ``value`` over the key's rows up to and including each row.
+
+    ``unique`` and ``order`` as above; ``before`` has the keys and ``n``, ``s1``
+    and ``s2`` of the rows ahead of ``df``.
+    """
+    d, w = _sorted_chunks(df, keys, span, order, unique)
+    w = w.rowsBetween(Window.unboundedPreceding, 0)
     v = F.col(value).cast(DEC)
     d = (
         d.withColumn("_n", F.count(F.lit(1)).over(w))
@@ -88,8 +132,11 @@ def with_running_sums(df: DataFrame, keys: list[str], value: str, chunk_s: int,
         .withColumn("_s2", F.sum(v * v).over(w))
     )
     totals = d.groupBy(*keys, "_chunk").agg(
-        F.count(F.lit(1)).alias("_tn"), F.sum(v).alias("_ts1"), F.sum(v * v).alias("_ts2")
+        F.count(F.lit(1)).alias("_tn"), F.sum(v).cast(DEC).alias("_ts1"), F.sum(v * v).cast(DEC).alias("_ts2")
     )
+    if before is not None:
+        totals = totals.unionByName(before.select(
+            *keys, F.lit(BEFORE_ALL).alias("_chunk"), F.col("n").alias("_tn"), F.col("s1").alias("_ts1"), F.col("s2").alias("_ts2")))
     wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *keys, "_chunk",
@@ -107,19 +154,21 @@ def with_running_sums(df: DataFrame, keys: list[str], value: str, chunk_s: int,
 
 
 def with_prior_max(df: DataFrame, order: str, value: str, out: str,
-                   block: int = 1 << 20) -> DataFrame:
-    """Add ``out``: the greatest ``value`` over rows with a smaller ``order``.
+                   block: int = 1 << 20, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over rows with a smaller ``order``,
+    of the same ``keys`` if there are any.
 
-    ``order`` must be unique (for example an arrival position).  Rows are cut
-    into blocks of ``block`` consecutive positions; a running max runs per
-    block and each block takes the max of all blocks before it from a
+    ``order`` must be unique within the keys (for example an arrival position).
+    Rows are cut into blocks of ``block`` consecutive positions; a running max
+    runs per block and each block takes the max of all blocks before it from a
     per-block table, so no task holds the whole series.
     """
+    place = [*keys, "_blk"]
     d = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
-    w = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*place).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_local", F.max(value).over(w))
-    blocks = d.groupBy("_blk").agg(F.max(value).alias("_bmax"))
-    wb = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select("_blk", F.max("_bmax").over(wb).alias("_carry"))
-    j = d.join(carry, "_blk", "left")
-    return j.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).drop("_blk", "_local", "_carry")
+    blocks = d.groupBy(*place).agg(F.max(value).alias("_bmax"))
+    wb = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(*place, F.max("_bmax").over(wb).alias("_carry"))
+    j = d.join(carry, place, "left")
+    return j.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).select(*df.columns, out)

@@ -25,7 +25,7 @@ from cardwatch.functions.scoring import (
 )
 from cardwatch.operators.sequences import array_sums, last_n, with_preceding_values, with_running_sums
 from cardwatch.sources.events import event_transactions
-from cardwatch.sources.tables import transactions, unique_by_seq, utc_day
+from cardwatch.sources.tables import card_txns
 
 ALARM_COLUMNS = ["seq", "card_id", "ts", "transaction_value", "trailing_mean", "trailing_sigma",
                  "lower", "upper", "esf", "alarm"]
@@ -58,17 +58,20 @@ def score_band(df: DataFrame, mean: str, sigma: str, k: float, value: str = "tra
     )
 
 
+def trailing_scores(rows: DataFrame, m: int, k: float, preceding: str = "_prev") -> DataFrame:
+    """Alarms of rows that carry the values before them."""
+    mean, sigma = trailing_stats(F.col(preceding), m)
+    rows = rows.withColumn("trailing_mean", mean).withColumn("trailing_sigma", sigma)
+    return score_band(rows, "trailing_mean", "trailing_sigma", k).select(*ALARM_COLUMNS)
+
+
 def trailing_alarms(txns: DataFrame, keys: list[str] | None = ("card_id",), m: int = config.TRAILING_ROWS,
                     k: float = config.TRAILING_SIGMAS, unique: bool = False) -> DataFrame:
     """Score each transaction against the band of its key's ``m`` preceding ones."""
     keys = list(keys or [])
     rows = txns.select("seq", "card_id", "ts", "transaction_value")
-    if not unique:
-        rows = unique_by_seq(rows)
-    rows = with_preceding_values(rows, keys, "transaction_value", m, chunk_seconds(keys), out="_prev")
-    mean, sigma = trailing_stats(F.col("_prev"), m)
-    rows = rows.withColumn("trailing_mean", mean).withColumn("trailing_sigma", sigma)
-    return score_band(rows, "trailing_mean", "trailing_sigma", k).select(*ALARM_COLUMNS)
+    rows = with_preceding_values(rows, keys, "transaction_value", m, chunk_seconds(keys), out="_prev", unique=unique)
+    return trailing_scores(rows, m, k)
 
 
 def trailing_means_literal(txns: DataFrame, keys=("card_id",), m: int = config.TRAILING_ROWS) -> DataFrame:
@@ -78,8 +81,8 @@ def trailing_means_literal(txns: DataFrame, keys=("card_id",), m: int = config.T
     corrected_mean = mean of the m preceding values.
     """
     keys = list(keys or [])
-    rows = unique_by_seq(txns.select("seq", "card_id", "ts", "transaction_value"))
-    rows = with_preceding_values(rows, keys, "transaction_value", m, chunk_seconds(keys), out="_prev")
+    rows = txns.select("seq", "card_id", "ts", "transaction_value")
+    rows = with_preceding_values(rows, keys, "transaction_value", m, chunk_seconds(keys), out="_prev", unique=False)
     _, lit_s1, _ = array_sums(last_n(F.col("_prev"), m - 1))
     literal = F.when(F.size("_prev") >= m - 1, lit_s1.cast("double") / F.lit(float(m)))
     corrected, _ = trailing_stats(F.col("_prev"), m)
@@ -91,9 +94,7 @@ def running_stats(txns: DataFrame, keys=("card_id",), unique: bool = False) -> D
     """Count, mean, Welford m2 and population variance over each key's rows so far."""
     keys = list(keys or [])
     rows = txns.select("seq", "card_id", "ts", "transaction_value")
-    if not unique:
-        rows = unique_by_seq(rows)
-    rows = with_running_sums(rows, keys, "transaction_value", chunk_seconds(keys))
+    rows = with_running_sums(rows, keys, "transaction_value", chunk_seconds(keys), unique=unique)
     m2 = m2_from_sums("run_n", "run_s1", "run_s2")
     return rows.select(
         "seq", "card_id", "ts", "transaction_value",
@@ -104,15 +105,8 @@ def running_stats(txns: DataFrame, keys=("card_id",), unique: bool = False) -> D
     )
 
 
-def running_alarms(txns: DataFrame, keys=("card_id",), k: float = config.TRAILING_SIGMAS,
-                   warmup: int = config.TRAILING_ROWS, unique: bool = False) -> DataFrame:
-    """Score each transaction against the running mean and sigma of all the
-    key's earlier transactions; no alarm before ``warmup`` earlier rows."""
-    keys = list(keys or [])
-    rows = txns.select("seq", "card_id", "ts", "transaction_value")
-    if not unique:
-        rows = unique_by_seq(rows)
-    rows = with_running_sums(rows, keys, "transaction_value", chunk_seconds(keys))
+def running_scores(rows: DataFrame, k: float, warmup: int) -> DataFrame:
+    """Alarms of rows that carry the running sums up to and including them."""
     v = F.col("transaction_value").cast("decimal(38,0)")
     pn = F.col("run_n") - 1
     ps1 = F.col("run_s1") - v
@@ -127,14 +121,24 @@ def running_alarms(txns: DataFrame, keys=("card_id",), k: float = config.TRAILIN
     return score_band(rows, "prior_mean", "prior_sigma", k).select(*RUNNING_ALARM_COLUMNS)
 
 
+def running_alarms(txns: DataFrame, keys=("card_id",), k: float = config.TRAILING_SIGMAS,
+                   warmup: int = config.TRAILING_ROWS, unique: bool = False) -> DataFrame:
+    """Score each transaction against the running mean and sigma of all the
+    key's earlier transactions; no alarm before ``warmup`` earlier rows."""
+    keys = list(keys or [])
+    rows = txns.select("seq", "card_id", "ts", "transaction_value")
+    return running_scores(with_running_sums(
+        rows, keys, "transaction_value", chunk_seconds(keys), unique=unique), k, warmup)
+
+
 # ---- jobs over stored tables -------------------------------------------------
 
 def alarms_per_card(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trailing_alarms(transactions(spark, tables_dir), ["card_id"], unique=True)
+    return trailing_alarms(card_txns(spark, tables_dir), ["card_id"])
 
 
 def alarms_all_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trailing_alarms(transactions(spark, tables_dir), [], unique=True)
+    return trailing_alarms(card_txns(spark, tables_dir), [])
 
 
 def alarms_per_card_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,16 +146,16 @@ def alarms_per_card_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def literal_trailing_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trailing_means_literal(transactions(spark, tables_dir))
+    return trailing_means_literal(card_txns(spark, tables_dir))
 
 
 def running_stats_per_card(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return running_stats(transactions(spark, tables_dir), ["card_id"], unique=True)
+    return running_stats(card_txns(spark, tables_dir), ["card_id"])
 
 
 def running_stats_all_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return running_stats(transactions(spark, tables_dir), [], unique=True).drop("card_id")
+    return running_stats(card_txns(spark, tables_dir), []).drop("card_id")
 
 
 def running_alarms_per_card(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return running_alarms(transactions(spark, tables_dir), ["card_id"], unique=True)
+    return running_alarms(card_txns(spark, tables_dir), ["card_id"])

@@ -84,13 +84,19 @@ OFFSET_BITS = 40
 
 
 def arrival_seq(partition="partition", offset="offset"):
-    """A 64-bit position unique per message that rises with offset within a
-    partition: partition number in the top bits, offset in the low 40 bits."""
+    """A 64-bit position unique per message of a topic that rises with offset
+    within a partition: partition number in the top bits, offset in the low 40
+    bits."""
     return F.shiftleft(F.col(partition).cast("bigint"), OFFSET_BITS) + F.col(offset)
 
 
 def card_txns_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed transaction table in the landed layout, one row per message."""
+    """The typed transaction table in the landed layout, one row per message.
+
+    Positions of two topics would collide, so a dump of several is refused."""
+    first, last = tx_messages(spark, tables_dir).agg(F.min("topic"), F.max("topic")).first()
+    if first != last:
+        raise ValueError(f"messages of one topic expected, found {first} and {last}")
     a = ingest_transactions_json(spark, tables_dir)
     return a.select("card_id", "user_id", "latitude", "longitude", "transaction_value", "spend_limit",
                     "ts", arrival_seq().alias("seq"), "partition", "offset")

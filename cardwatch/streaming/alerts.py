@@ -11,8 +11,9 @@ One Structured Streaming query runs ``AlertJob`` on each micro-batch:
    its windows that are still open, and in no other.
 3. Their alerts are added to the alert table and published.
 
-The landed messages are all the state there is, besides one row per batch with
-the watermark.  Every output lies under its batch id, so a batch that is run
+The landed messages are all the state there is, besides their listing and one
+row per batch with the watermark.  A batch reads the landed folders that reach
+into its windows, however long the stream has run.  Every output lies under its batch id, so a batch that is run
 again after a failure rewrites the same files.  A message broker has no such
 files: there a repeated batch publishes its alerts again, with equal ids.
 
@@ -25,18 +26,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import config
 from cardwatch.operators.time_units import MICROS, to_ts
-from cardwatch.plans.ingest import arrival_seq
+from cardwatch.plans.ingest import MESSAGE_KEY
 from cardwatch.plans.shipped import ALERT_COLUMNS, detect_alerts_between
 from cardwatch.schemas import MESSAGE
 from cardwatch.sinks.writers import publish_alerts
 from cardwatch.streaming.common import read_stream, run_until_done, stream_location
-from cardwatch.streaming.ingest import MessageLanding
+from cardwatch.streaming.ingest import Clock, MessageLanding, message_time, replayed_clock
 
 # The watermark in microseconds; windows ending at or before it are closed.
 MARKS = T.StructType([T.StructField("watermark", T.LongType())])
@@ -59,10 +60,10 @@ class AlertJob:
     """Lands a micro-batch of messages and writes the alerts it completes."""
 
     def __init__(self, out: str, keys: list[str], publish: Callable[[DataFrame, str], None],
-                 event_time: Column | None = None, size_s: int = config.WINDOW_SECONDS,
+                 clock: Clock = message_time, size_s: int = config.WINDOW_SECONDS,
                  slide_s: int = config.SLIDE_SECONDS, delay_s: int = config.WATERMARK_SECONDS):
         self.out, self.keys, self.publish = out, keys, publish
-        self.landing = MessageLanding(f"{out}/messages", event_time)
+        self.landing = MessageLanding(f"{out}/messages", clock)
         self.size_s, self.slide_s, self.delay_us = size_s, slide_s, delay_s * MICROS
 
     def prepare(self, spark: SparkSession) -> None:
@@ -75,7 +76,7 @@ class AlertJob:
         spark = batch.sparkSession
         self.landing(batch, batch_id)
         before = self._watermark(spark, batch_id - 1)
-        newest = self.landing.transactions(spark, batch_id, batch_id).agg(F.max(F.unix_micros("ts"))).first()[0]
+        newest = self.landing.newest_transaction(spark, batch_id)
         reached = [before] if newest is None else [before, newest - self.delay_us]
         after = max((w for w in reached if w is not None), default=None)
         self._emit(spark, batch_id, "passed", before, after)
@@ -108,7 +109,9 @@ class AlertJob:
         place = f"batch={batch_id}/step={step}"
         if after is not None and after != before:
             bound = lambda us: None if us is None else to_ts(F.lit(us))
-            rows = self.landing.transactions(spark, last=batch_id).withColumn("seq", arrival_seq())
+            since = None if before is None else before - self.size_s * MICROS
+            # Messages of equal time are in order of topic, partition and offset.
+            rows = self.landing.transactions(spark, batch_id, since).withColumn("seq", F.struct(*MESSAGE_KEY))
             alerts = detect_alerts_between(rows, bound(before), bound(after), self.keys, self.size_s, self.slide_s)
             alerts.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{self.out}/alerts/{place}")
             self.publish(spark.read.parquet(f"{self.out}/alerts/{place}"), place)
@@ -137,10 +140,10 @@ def run_alert_stream(messages: DataFrame, job: AlertJob, checkpoint: str, trigge
 
 
 def _alerts_of_topic_files(spark: SparkSession, folder: str, keys: list[str], name: str,
-                           files_per_trigger: int | None) -> DataFrame:
+                           files_per_trigger: int | None, clock: Clock = message_time) -> DataFrame:
     out, checkpoint = stream_location(spark, name, folder)
     messages = read_stream(spark, folder, "tx_messages", MESSAGE, files_per_trigger)
-    return run_alert_stream(messages, AlertJob(out, keys, text_folder(f"{out}/published")), checkpoint)
+    return run_alert_stream(messages, AlertJob(out, keys, text_folder(f"{out}/published"), clock), checkpoint)
 
 
 def detect_alerts_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -150,3 +153,9 @@ def detect_alerts_stream(spark: SparkSession, tables_dir: str, files_per_trigger
 def detect_alerts_by_card_stream(spark: SparkSession, tables_dir: str,
                                  files_per_trigger: int | None = None) -> DataFrame:
     return _alerts_of_topic_files(spark, tables_dir, ["card_id"], "card-alert-job", files_per_trigger)
+
+
+def detect_alerts_arrival_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts by the time at which each message arrived, replayed from the
+    order of the stored topic."""
+    return _alerts_of_topic_files(spark, tables_dir, [], "arrival-alert-job", files_per_trigger, replayed_clock)

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import random
 import shutil
 import subprocess
 import sys
@@ -11,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardwatch.plans.ingest import accepted_transactions, arrival_seq, parsed_messages
@@ -19,14 +21,14 @@ from cardwatch.schemas import MESSAGE
 from cardwatch.sources.tables import tx_messages
 from cardwatch.streaming import alerts
 from cardwatch.streaming.common import read_stream
-from cardwatch.streaming.ingest import MessageLanding
+from cardwatch.streaming.ingest import MessageLanding, replayed_clock
 
 T0 = dt.datetime(2024, 5, 6, 12, tzinfo=dt.timezone.utc)
 
 
-def _add(folder, name, messages):
+def _add(folder, name, messages, partition=0, topic="t"):
     """Writes messages made up for the test, given as (offset, second, payload), as one file."""
-    rows = [(None, p.encode(), "t", 0, o, T0 + dt.timedelta(seconds=s), 0) for o, s, p in messages]
+    rows = [(None, p.encode(), topic, partition, o, T0 + dt.timedelta(seconds=s), 0) for o, s, p in messages]
     table = pa.table(dict(zip(MESSAGE.names, zip(*rows))), schema=to_arrow_schema(MESSAGE))
     pq.write_table(table, f"{folder}/tx_messages-{name}.parquet")
 
@@ -103,6 +105,58 @@ def test_one_batch_gives_the_alerts_of_the_stored_table(spark, sf01, tmp_path, j
     pd.testing.assert_frame_equal(got, want)
 
 
+def _arrival_times(messages):
+    """The running greatest time of each topic partition, in plain Python."""
+    newest, times = {}, {}
+    for topic, partition, offset, second, _ in sorted(messages):
+        newest[topic, partition] = max(second, newest.get((topic, partition), second))
+        times[topic, partition, offset] = newest[topic, partition]
+    return times
+
+
+def test_replayed_clock_over_batches_and_restarts(spark, tmp_path):
+    """Two topics with equal offsets, times that jump back, rejects, copies, and
+    so many batches that landed ones are merged."""
+    folder, pick = str(tmp_path / "in"), random.Random(6)
+    os.makedirs(folder)
+    messages, name = [], 0
+    job = alerts.AlertJob(str(tmp_path / "out"), [], alerts.text_folder(str(tmp_path / "sent")), replayed_clock)
+    job.landing.merged_at_once = 3
+    for part in range(4):
+        for topic, partition in (("a", 0), ("b", 0), ("b", 1)):
+            new = [(topic, partition, part * 20 + i, part * 200 + i * 10 - pick.choice([0, 0, 90]),
+                    "{bad" if i % 7 == 3 else _pay(pick.choice([10, 12, 500]))) for i in range(20)]
+            copies = [m for m in messages if m[:2] == (topic, partition)][-30::11]
+            _add(folder, f"{name:03}", [m[2:] for m in new + copies], partition, topic)
+            os.utime(f"{folder}/tx_messages-{name:03}.parquet", (1e9 + name, 1e9 + name))
+            messages, name = messages + new, name + 1
+        if part in (1, 3):
+            stream = read_stream(spark, folder, "tx_messages", MESSAGE, 1)
+            got = alerts.run_alert_stream(stream, job, str(tmp_path / "ckpt"), OPEN if part == 1 else None)
+    times = _arrival_times(messages)
+    landed = job.landing.transactions(spark).collect()
+    start = T0.replace(tzinfo=None)
+    assert sorted(((r.topic, r.partition, r.offset), (r.ts - start).total_seconds()) for r in landed) == sorted(
+        (m[:3], times[m[:3]]) for m in messages if m[4] != "{bad")
+    listing = job.landing.listing(spark)
+    assert len({r.path for r in listing}) < name / 2 and max(r.level for r in listing) >= 1
+    assert got.count() == got.select("window_start").distinct().count() > 0
+
+
+def test_arrival_alerts_of_the_stored_topic(spark, sf01, tmp_path):
+    shutil.copy(f"{sf01}/tx_messages.parquet", tmp_path)
+    raw = tx_messages(spark, sf01)
+    stored = raw.select("topic", "partition", "offset", F.unix_micros("timestamp"), F.lit("")).distinct().collect()
+    times = spark.createDataFrame([(*k, us) for k, us in _arrival_times(map(tuple, stored)).items()],
+                                  "topic string, partition int, offset bigint, us bigint")
+    rows = accepted_transactions(parsed_messages(raw)).join(times, ["topic", "partition", "offset"])
+    rows = rows.withColumn("ts", F.timestamp_micros("us")).withColumn("seq", arrival_seq())
+    want = detect_alerts(rows).select(*ALERT_COLUMNS).toPandas().sort_values("window_start", ignore_index=True)
+    got = alerts.detect_alerts_arrival_stream(spark, str(tmp_path)).toPandas().sort_values("window_start", ignore_index=True)
+    assert len(got)
+    pd.testing.assert_frame_equal(got, want)
+
+
 RESUME = """
 import sys
 from cardwatch.session import build_session

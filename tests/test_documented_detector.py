@@ -1,7 +1,10 @@
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardwatch.operators import sequences
 from cardwatch.plans import documented
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -67,3 +70,28 @@ def test_all_cards_series_matches_brute_force(spark, sf001):
         select seq, case when count(*) over w = 10 then avg(transaction_value) over w end as m
         from t window w as (order by ts, seq rows between 10 preceding and 1 preceding) order by seq""").df()
     assert got["trailing_mean"].fillna(-1).values == pytest.approx(ref["m"].fillna(-1).values)
+
+
+@pytest.mark.parametrize("keys", [["card_id"], []])
+def test_busy_days_are_split(spark, monkeypatch, keys):
+    """A card with most rows on one day, ties in time and copies."""
+    monkeypatch.setattr(sequences, "CHUNK_ROWS", 10)
+    pick = random.Random(4)
+    rows = [(i, pick.choice([1, 1, 1, 2]), T0 + dt.timedelta(minutes=pick.randrange(1400 if i % 9 else 9000)), pick.randrange(500))
+            for i in range(400)]
+    table = spark.createDataFrame(rows + rows[::7], SCHEMA)
+    day = 86400
+    chunks = sequences.in_chunks(table, keys, day).groupBy(*keys, "_chunk").count().agg(F.max("count"), F.count("*")).first()
+    assert chunks[0] < 40 and chunks[1] > 40
+    got = {r.seq: (r.trailing_mean, r.trailing_sigma) for r in documented.trailing_alarms(table, keys, m=5).collect()}
+    sums = {r.seq: (r.n, r.running_mean) for r in documented.running_stats(table, keys).collect()}
+    seen = {}
+    for seq, card, ts, value in sorted(rows, key=lambda r: (r[2], r[0])):
+        before = seen.setdefault(card if keys else 0, [])
+        last = before[-5:]
+        mean = sum(last) / 5 if len(last) == 5 else None
+        assert got[seq][0] == mean
+        assert mean is None or got[seq][1] == pytest.approx((sum((x - mean) ** 2 for x in last) / 5) ** 0.5)
+        before.append(value)
+        assert sums[seq] == (len(before), pytest.approx(sum(before) / len(before)))
+    assert len(got) == len(sums) == len(rows)

@@ -1,13 +1,17 @@
 import os
+import random
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from cardwatch.plans import ingest
+from cardwatch.operators import sequences
+from cardwatch.plans import documented, ingest
+from cardwatch.schemas import TRANSACTION
 from cardwatch.sources.tables import card_txns
 from cardwatch.streaming import event_time, online
 from cardwatch.streaming import ingest as ingest_stream
+from cardwatch.streaming.common import read_stream
 
 
 def _split(spark, src_dir, table, folder, parts=4):
@@ -53,14 +57,48 @@ def _arrival_order_running(pdf, k=2.0, warmup=10):
     return out
 
 
-def test_running_alarm_stream_matches_arrival_order(spark, sf001, tmp_path):
+@pytest.mark.parametrize("files_per_trigger", [None, 1])
+def test_running_alarm_stream_matches_arrival_order(spark, sf001, tmp_path, files_per_trigger):
     folder = _split(spark, sf001, "card_txns", str(tmp_path / "in"))
-    got = online.running_alarm_stream(spark, folder).toPandas()
+    got = online.running_alarm_stream(spark, folder, files_per_trigger).toPandas()
     ref = _arrival_order_running(spark.read.parquet(f"{sf001}/card_txns.parquet").toPandas())
     assert len(got) == len(ref)
     assert dict(zip(got.seq, got.alarm)) == ref
 
 
+def test_histories_carry_over_batches_and_restarts(spark, tmp_path, monkeypatch):
+    """Busy and rare cards over many small batches, with copies of rows in
+    later batches and chunks of few rows."""
+    monkeypatch.setattr(sequences, "CHUNK_ROWS", 4)
+    pick = random.Random(2)
+    rows = [(i, 1 if i % 3 else pick.randrange(2, 9), pick.randrange(1000)) for i in range(300)]
+    folder, start = tmp_path / "in", pd.Timestamp("2024-05-06", tz="UTC")
+    folder.mkdir()
+
+    def add(number, part):
+        frame = pd.DataFrame(part, columns=["seq", "card_id", "transaction_value"]).assign(ts=start)
+        frame.to_parquet(folder / f"card_txns-{number}.parquet", coerce_timestamps="us")
+        os.utime(folder / f"card_txns-{number}.parquet", (1e9 + number, 1e9 + number))
+
+    job = online.OnlineJob(str(tmp_path / "out"), lambda r: documented.trailing_scores(r, 3, 2.0), 3, whole_every=4)
+    run = lambda: online.run_online(read_stream(spark, str(folder), "card_txns", TRANSACTION, 1), job, str(tmp_path / "ckpt"))
+    for number in range(5):
+        add(number, rows[number * 40:number * 40 + 45])
+    run()
+    for number in range(5, 8):
+        add(number, rows[number * 40:number * 40 + 45])
+    run()
+    seen, want = {}, {}
+    for seq, card, value in rows:
+        before = seen.setdefault(card, [])
+        want[seq] = sum(before[-3:]) / 3 if len(before) >= 3 else None
+        before.append(value)
+    assert {r.seq: r.trailing_mean for r in job.scores(spark).collect()} == want
+    assert job.scores(spark).count() == len(rows)
+    assert {r.card_id: (r.n, int(r.s1), r["values"]) for r in job.current(spark).collect()} == {
+        card: (len(v), sum(v), v[-3:]) for card, v in seen.items()}
+
+
 def test_landing_stream_equals_batch(spark, sf001, tmp_path):
     folder = _split(spark, sf001, "tx_messages", str(tmp_path / "in"))
     got = _frame(ingest_stream.ingest_transactions_stream(spark, folder, files_per_trigger=1), ["partition", "offset"])
