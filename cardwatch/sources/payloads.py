@@ -114,7 +114,10 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     fields = {f: F.col("_integers")[i] for i, f in enumerate(INTEGER_FIELDS)}
     fields |= {f: F.col("_places")[i].try_cast("double") for i, f in enumerate(COORDINATE_FIELDS)}
     accepted = F.col("reason").isNull()
-    return d.select(*messages.columns, "reason", *[F.when(accepted, fields[f]).alias(f) for f in PAYLOAD_FIELDS])
+    parsed = F.struct("reason", *[F.when(accepted, fields[f]).alias(f) for f in PAYLOAD_FIELDS])
+    # A filter on the result does not pass a generator; pushed below, it would
+    # repeat the whole parsing for each of its terms.
+    return d.select(*messages.columns, F.inline(F.array(parsed)))
 
 
 class RejectedPayload(Exception):
