@@ -5,8 +5,10 @@ equally often on each of its pages, so they share an occurrence vector.  The
 vector is held as a fingerprint that can be summed in any order, so a host may
 have any number of pages.  Elements with the same vector form a class; classes
 that occur once on most pages nest into the template, and the innermost one
-that holds most of the text is the slot of the article.  Blocks of text that
-most pages of a host share belong to the template as well and are left out.
+that holds most of the text is the slot of the article.  Text that most pages
+of a host share at the edge of this slot, such as a notice under each article,
+belongs to the template too and is left out.  Headings, and text between parts
+that only this page has, always stay.
 
 Elements that are named as menus, adverts, forms, comments and the like are
 left out, unless they are wrapped around the article.
@@ -37,14 +39,17 @@ MIN_SHARED_PAGES, SHARED_SHARE = 5, 0.5
 # wrapper, or a copy of other pages, and not the template.
 LEAST_SHARE = 0.2
 
-# Elements without text of the page, or without an end tag.
-UNREAD = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "textarea", "select"}
+# Elements without text of the page, or without an end tag.  In the first ones
+# nothing but their own end tag is markup.
+RAW = {"script", "style", "title", "textarea", "iframe"}
+UNREAD = RAW | {"noscript", "template", "svg", "object", "select"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that can be a slot of the template.
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "center"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that start and end a block of text.
-BLOCKS = CONTAINERS | {
-    "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "th", "caption", "pre",
+BLOCKS = CONTAINERS | HEADINGS | {
+    "p", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "th", "caption", "pre",
     "blockquote", "figure", "figcaption", "address", "hr", "nav", "header", "footer", "aside", "form", "details", "summary"}
 ASIDES = {"nav", "footer", "aside", "button", "dialog", "menu"}
 ASIDE_NAMES = re.compile(
@@ -66,12 +71,20 @@ class Element(NamedTuple):
     comments: bool
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """The readable blocks of a page in order, each with the signatures of the
-    containers around it, outermost first."""
+class Block(NamedTuple):
+    """A readable block with the signatures of the containers around it,
+    outermost first."""
+    around: tuple[str, ...]
+    text: str
+    heading: bool = False
+
+
+def text_blocks(page: str) -> list[Block]:
+    """The readable blocks of a page in order."""
     blocks = list(_all_blocks(page))
     wrappers = _wrappers(blocks)
-    return [(tuple(e.signature for e in around if e.signature), block) for around, block in blocks
+    return [Block(tuple(e.signature for e in around if e.signature), block, any(e.tag in HEADINGS for e in around))
+            for around, block in blocks
             if all(e.place in wrappers for e in around if e.aside)]
 
 
@@ -116,19 +129,18 @@ def _all_blocks(page: str) -> Iterator[tuple[tuple[Element, ...], str]]:
     stack: list[Element] = []
     n_elements = 0
     held: list[str] = []
-    unread = None
+    at = 0
 
     def flush() -> Iterator[tuple[tuple[str, ...], str]]:
         block = " ".join("".join(held).split())
         held.clear()
         if block:
-            yield tuple(e for e in stack if e.signature or e.aside), block
+            yield tuple(e for e in stack if e.signature or e.aside or e.tag in HEADINGS), block
 
-    for node in _NODE.finditer(page):
+    while node := _NODE.search(page, at):
+        at = node.end()
         tag = node[2] and node[2].lower()
-        if unread:
-            if tag == unread and node[1]:
-                unread = None
+        if tag == "head":  # holds nothing readable, and its end tag may be left out
             continue
         if not tag:
             if not node[0].startswith(("<!", "<?")) and not any(e.out for e in stack[-1:]):
@@ -146,7 +158,11 @@ def _all_blocks(page: str) -> Iterator[tuple[tuple[Element, ...], str]]:
                 if stack[place].signature and tag not in BLOCKS:
                     break  # an inline end tag closes nothing outside its container
         elif tag in UNREAD:
-            unread = None if node[0].endswith("/>") else tag
+            end = None if node[0].endswith("/>") else re.compile(f"</{tag}(?![\\w:-])[^>]*>?", re.I).search(page, at)
+            if end:
+                at = end.end()
+            elif tag in RAW and not node[0].endswith("/>"):
+                break
         elif tag not in VOID:
             names = {k.lower(): a or b or c for k, a, b, c in _NAME.findall(node[3])}
             inside_article = any(e.tag in ("article", "main") for e in stack)
@@ -172,9 +188,10 @@ def page_facts(page: str) -> list[tuple[str, int, int, int, int]]:
     times, depth, mass, total = Counter(), {}, Counter(), 0
     last: tuple[str, ...] = ()
     keys = set()
-    for around, block in text_blocks(page):
+    for around, block, heading in text_blocks(page):
         total += len(block)
-        keys.add(text_key(block))
+        if not heading:
+            keys.add(text_key(block))
         for place, signature in enumerate(around):
             if around[:place + 1] != last[:place + 1]:
                 times[signature] += 1
@@ -226,15 +243,17 @@ def article_slots(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str | None, slots: list[str] | None, shared: list[str] | None = None) -> str:
     """The blocks of the best slot that the page has, one a line; all readable
-    blocks if it has none.  Blocks that the host's pages share are left out,
-    unless little else would remain."""
+    blocks if it has none.  Text that the host's pages share is left out at
+    both ends, unless little else would remain."""
     blocks = text_blocks(page or "")
-    present = {s for around, _ in blocks for s in around}
+    present = {s for block in blocks for s in block.around}
     slot = next((s for s in slots or [] if s in present), None)
-    held = [block for around, block in blocks if slot is None or slot in around]
+    held = [block for block in blocks if slot is None or slot in block.around]
     known = set(shared or [])
-    own = [block for block in held if text_key(block) not in known] if known else held
-    return "\n".join(own if sum(map(len, own)) >= LEAST_SHARE * sum(map(len, held)) else held)
+    own = [k for k, block in enumerate(held) if block.heading or text_key(block.text) not in known] if known else []
+    inner = held[own[0]:own[-1] + 1] if own else held
+    mass = lambda blocks: sum(len(block.text) for block in blocks)
+    return "\n".join(block.text for block in (inner if mass(inner) >= LEAST_SHARE * mass(held) else held))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -242,21 +261,24 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by line breaks.  A null or empty page has an
-    empty text; pages without a URL share one nameless host; repeated rows get
-    the same text.  Other columns pass through, and one named ``text`` is
-    replaced.
+    empty text, and an empty table stays empty; pages without a URL share one
+    nameless host; repeated rows get the same text.  Pages of any length are
+    read whole.  Other columns pass through, and one named ``text`` is replaced.
     """
-    slots = scratch.written(article_slots(pages), "page-slots").withColumnRenamed("host", "_host")
-    joined = pages.drop("text").withColumn("_host", host(F.col("url"))).join(slots, "_host", "left")
-    schema = pages.drop("text").schema
+    rows = pages.drop("text")
+    slots = scratch.written(article_slots(pages), "page-slots")
+    joined = (rows.select(F.struct("*").alias("row"), host(F.col("url")).alias("host")).join(slots, "host", "left")
+              .select("row", "slots", "shared"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(*(x.as_py() for x in row)) for row in zip(*[batch.column(c) for c in ("html", "slots", "shared")])]
-            names = [n for n in batch.schema.names if n not in ("slots", "shared")]
-            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(texts, pa.string())], names=[*names, "text"])
+            row = batch.column("row")
+            html = row.field("html")
+            texts = [main_text(*(x.as_py() for x in found)) for found in zip(html, batch.column("slots"), batch.column("shared"))]
+            yield pa.RecordBatch.from_arrays([*row.flatten(), pa.array(texts, pa.string())],
+                                             names=[*(field.name for field in row.type), "text"])
 
-    return joined.select(*schema.names, "slots", "shared").mapInArrow(extract, StructType([*schema, StructField("text", StringType())]))
+    return joined.mapInArrow(extract, StructType([*rows.schema, StructField("text", StringType())]))
 
 
 def page_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
