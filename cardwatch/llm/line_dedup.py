@@ -76,7 +76,7 @@ class LineRuns:
         """The rows of a batch that the merge with the runs takes out: all
         but those of the largest document holding the line."""
         return (postings.join(self.repeated(min_docs), "line")
-                .filter(F.col("doc_id") < F.col("top_doc")).select("doc_id", "line"))
+                .filter(F.col("doc_id") < F.col("top_doc")).select(*postings.columns))
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS,
@@ -91,29 +91,37 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN
 
     A null or empty text is one empty line.  Rows without a ``doc_id`` are
     kept as they are and count for nothing.  Rows that repeat a ``doc_id``
-    count as one document and lose the same lines.  Other columns pass
-    through; columns named like the two counts are replaced.
+    count as one document.  A text may have any number of lines.  An empty
+    table stays empty.  Other columns pass through; columns named like the two
+    counts are replaced.
     """
     spark = docs.sparkSession
-    marked = docs.select("doc_id", F.array_distinct(F.array_compact(_marks(_lines(F.col("text")), min_chars))).alias("lines"))
-    postings = marked.filter("doc_id is not null").select("doc_id", F.explode("lines").alias("line"))
-    postings = scratch.written(
-        postings.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))), "line-postings", "batch")
+    version = F.xxhash64("text")  # tells rows that repeat a doc_id apart
+    postings = (
+        docs.filter("doc_id is not null")
+        .select("doc_id", version.alias("version"), _marks(_lines(F.col("text")), min_chars).alias("marks"))
+        .select("doc_id", "version", F.posexplode("marks").alias("place", "line"))
+        .filter("line is not null").withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
+    )
+    postings = scratch.written(postings, "line-postings", "batch")
     runs = LineRuns(spark, fanout)
     for batch in range(batches):
         runs.add(postings.filter(F.col("batch") == batch).select("doc_id", "line").distinct())
-    gone = (runs.seen_before(postings.select("doc_id", "line"), min_docs)
-            .groupBy("doc_id").agg(F.collect_set("line").alias("_gone")))
-    lines, marks = _lines(F.col("text")), _marks(_lines(F.col("text")), min_chars)
-    pairs = F.arrays_zip(lines.alias("line"), marks.alias("mark"))
-    kept = F.filter(pairs, lambda x: x["mark"].isNull() | ~F.array_contains(F.col("_gone"), x["mark"]))
-    kept_lines = F.when(F.col("_gone").isNull(), lines).otherwise(F.transform(kept, lambda x: x["line"]))
-    return (docs.join(gone, "doc_id", "left")
-            .withColumn("_kept", kept_lines)
-            .withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("n_dropped", (F.col("n_lines") - F.size("_kept")).cast("long"))
-            .withColumn("text", F.array_join("_kept", "\n"))
-            .drop("_gone", "_kept"))
+    gone = (runs.seen_before(postings, min_docs)
+            .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("place").alias("_gone")))
+
+    def without(lines: Column) -> Column:
+        """The lines left, by their places."""
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+        return F.struct(F.size(lines).alias("n"), F.when(F.col("_gone").isNull(), lines).otherwise(
+            F.transform(left, lambda place: F.get(lines, place))).alias("kept"))
+
+    found = docs.join(gone, (F.col("doc_id") == F.col("_doc")) & (version == F.col("_version")), "left")
+    return (found.withColumn("_lines", text.bind(_lines(F.col("text")), without))
+            .withColumn("n_lines", F.col("_lines.n").cast("long"))
+            .withColumn("n_dropped", (F.col("n_lines") - F.size("_lines.kept")).cast("long"))
+            .withColumn("text", F.array_join("_lines.kept", "\n"))
+            .drop("_doc", "_version", "_gone", "_lines"))
 
 
 def line_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
