@@ -4,7 +4,8 @@ Numbers, units and names are replaced by typed placeholders, so a question
 asked again with other values has the same template.  Windows of template
 words are joined by hash with those of the benchmark.  Where they meet, the
 slots are compared: a re-parameterised question replaces each value by the
-same other value throughout, unrelated text does not.
+same other value throughout, unrelated text does not.  Windows with a value out
+of line do not count.
 """
 
 from __future__ import annotations
@@ -104,6 +105,21 @@ def _longest_run(places: Column, window: int) -> Column:
     return F.aggregate(F.array_sort(places), none, longer, lambda run: run["best"])
 
 
+def _consistent_places(windows: Column, pairs: Column) -> Column:
+    """The places of the windows whose slots fit the rest of their copy.
+
+    Each value of the item stands for the value that most windows put in its
+    place; a window with another one is left out, not the whole copy.
+    """
+    votes = F.transform(pairs, lambda p: F.struct(
+        F.size(F.filter(windows, lambda w: F.array_contains(w["pairs"], p))).alias("n"), p["doc"].alias("doc"), p.alias("pair")))
+    odd = text.bind(votes, lambda votes: F.transform(F.filter(votes, lambda v: F.exists(votes, lambda o: (
+        o["pair"]["item"] == v["pair"]["item"]) & (F.struct(o["n"], o["doc"]) > F.struct(v["n"], v["doc"])))), lambda v: v["pair"]))
+    all_fit = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"])))
+    fitting = text.bind(odd, lambda odd: F.filter(windows, lambda w: ~F.exists(w["pairs"], lambda p: F.array_contains(odd, p))))
+    return F.transform(F.when(all_fit, windows).otherwise(fitting), lambda w: w["item_at"])
+
+
 def _enough_run(n_words: Column) -> Column:
     return F.greatest(F.lit(MIN_RUN), F.least(F.lit(LONG_RUN), n_words / 2))
 
@@ -160,11 +176,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                 F.filter(F.zip_with("item_values", "values", lambda item, doc: F.struct(
                     item["word"].alias("item"), doc["word"].alias("doc"), item["slot"].alias("slot"))), lambda p: p["slot"]).alias("pairs"))
         .groupBy("doc_id", "item_id", "n_words", "shift")
-        .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+        .agg(F.collect_set(F.struct("item_at", "pairs")).alias("windows"))
+        .withColumn("pairs", F.array_distinct(F.flatten("windows.pairs")))
+        .withColumn("found", _consistent_places(F.col("windows"), F.col("pairs")))
     )
-    item_values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
     return (
-        copies.filter(F.size("pairs") == item_values)
+        copies.filter(F.size("found") > 0)
         .withColumn("same", F.forall("pairs", lambda p: p["item"] == p["doc"]))
         .groupBy("doc_id", "item_id", "n_words")
         .agg(_covered(F.array_distinct(F.flatten(F.collect_set("found"))), window).alias("n"),
