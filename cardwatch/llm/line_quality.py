@@ -19,7 +19,7 @@ MAX_LOST_SHARE = 0.5
 SYMBOLS = "[#*$%&|<>]"
 
 # Closing marks of a sentence, possibly followed by quotes or brackets.
-SENTENCE_END = r"[.!?…:;。！？][\"'”’»)\]]*$"
+SENTENCE_END = r"[.!?…:;。！？؟۔।॥][\"'”’»)\]]*$"
 # Symbols and exclamation marks per word beyond which a line is a menu or clutter.
 MAX_MARKS_PER_WORD = 0.3
 # Phrases of notices and menus rather than of prose; only short lines count.
@@ -58,7 +58,7 @@ def line_fails(line: Column, n_words: Column, n_symbols: Column) -> Column:
     """Whether a line with at least one word breaks a rule."""
     shouts = F.char_length(line) - F.char_length(F.replace(line, F.lit("!"), F.lit("")))
     clutter = n_symbols + shouts > MAX_MARKS_PER_WORD * n_words + 1
-    ending = F.right(F.rtrim(line), F.lit(6))
+    ending = F.right(text.trim_spaces(line), F.lit(6))
     return clutter | ~ending.rlike(SENTENCE_END) | ((n_words <= BOILERPLATE_MAX_WORDS) & line.rlike(BOILERPLATE))
 
 

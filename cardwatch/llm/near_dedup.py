@@ -268,7 +268,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     Words are runs of characters other than ASCII white space, compared with
     A-Z in lower case; texts of fewer words than a shingle are one shingle.
     A null or wordless text is linked with nothing.  Rows that repeat a
-    ``doc_id`` are one document with the union of their links, and rows
+    ``doc_id`` come back each with the component of its own text, and rows
     without one are left out.
     """
     percent = round(100 * similarity)

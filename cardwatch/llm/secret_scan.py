@@ -91,10 +91,11 @@ def candidates(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
         scan, "doc_id long, start long, candidate string, features array<double>")
 
 
-def train(findings: DataFrame, dictionary: frozenset[str], limit: int = TRAINING_FINDINGS) -> RandomForestClassificationModel:
+def train(findings: DataFrame, dictionary: frozenset[str], limit: int = TRAINING_FINDINGS) -> RandomForestClassificationModel | None:
     """Fits the forest on ``findings`` (``doc_id``, ``text``, ``is_secret``):
     texts whose candidates are all secrets or all false alarms.  At most about
-    ``limit`` of them are used, chosen by hash."""
+    ``limit`` of them are used, chosen by hash.  There is no forest without
+    findings of both kinds."""
     share = min(1.0, limit / max(1, findings.count()))
     chosen = findings.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     labelled = candidates(chosen, dictionary).join(chosen.select("doc_id", "is_secret"), "doc_id")
@@ -102,6 +103,8 @@ def train(findings: DataFrame, dictionary: frozenset[str], limit: int = TRAINING
     # partition, so the bounded sample is stored and read in a few.
     stored = scratch.written(labelled.select("features", "is_secret"), "findings").coalesce(TRAINING_PARTITIONS)
     rows = stored.select(array_to_vector("features").alias("features"), F.col("is_secret").cast("double").alias("label"))
+    if rows.agg(F.count_distinct("label")).first()[0] < 2:
+        return None
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(rows)
 
 
@@ -110,12 +113,15 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, threshold: float = THRESH
     is a secret: ``doc_id``, ``start``, ``candidate``, ``score``,
     ``is_secret``.
 
-    ``findings`` are labelled texts as :func:`train` takes them, of both
-    kinds.  Null and empty texts have no candidates; repeated rows repeat
+    ``findings`` are labelled texts as :func:`train` takes them; unless they
+    are of both kinds, every candidate counts as a secret.  Null and empty texts have no candidates; repeated rows repeat
     their candidates; other columns are ignored.
     """
     dictionary = frequent_words(docs)
     model = train(findings, dictionary)
-    scored = model.transform(candidates(docs, dictionary).withColumn("features", array_to_vector("features")))
+    found = candidates(docs, dictionary)
+    if model is None:
+        return found.select("doc_id", "start", "candidate", F.lit(1.0).alias("score"), F.lit(True).alias("is_secret"))
+    scored = model.transform(found.withColumn("features", array_to_vector("features")))
     score = F.element_at(vector_to_array("probability"), 2)
     return scored.select("doc_id", "start", "candidate", score.alias("score"), (score >= threshold).alias("is_secret"))

@@ -47,9 +47,7 @@ _CACHE_PIECES = 600_000
 
 @lru_cache(maxsize=2)
 def _encoder(model: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    return Tokenizer.from_str(model), {}
 
 
 def _pieces(text: str) -> list[str]:
@@ -69,7 +67,7 @@ def encode(texts: list[str], model: str) -> list[bytes]:
     """The ids of each text as little-endian 32-bit integers.
 
     Texts are encoded piece by piece, and each distinct piece only once per
-    worker.
+    worker.  A special token spelled out in a text gets its own id.
     """
     tokenizer, known = _encoder(model)
     pieces = [_pieces(text) if text else [] for text in texts]

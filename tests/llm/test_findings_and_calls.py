@@ -14,6 +14,15 @@ def test_secrets_are_told_from_checksums(spark):
     assert {r.doc_id: r.is_secret for r in got} == {i: bool(i % 2) for i in range(20)}
 
 
+def test_empty_tables_and_findings_of_one_kind(spark):
+    docs = "doc_id long, text string"
+    labelled = lambda rows: spark.createDataFrame(rows, docs + ", is_secret boolean")
+    held = spark.createDataFrame([(1, 'token = "made-up-1"')], docs)
+    assert secret_scan.scan_secrets(spark.createDataFrame([], docs), labelled([])).count() == 0
+    for findings in (labelled([]), labelled([(5, 'token = "made-up-2"', False)])):
+        assert [r.is_secret for r in secret_scan.scan_secrets(held, findings).collect()] == [True]
+
+
 def test_short_and_unusual_secrets_are_candidates():
     found = lambda value: [value[a:b] for a, b in secret_scan.candidate_spans(value)]
     # Made-up credentials.

@@ -1,9 +1,13 @@
 """Text operators against plain Python, on small rows that include odd ones."""
 import random
+import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cardwatch.llm import decontamination, language, line_dedup, line_quality, mixing, near_dedup, page_text, token_files
 
@@ -29,6 +33,66 @@ def test_repeated_lines_stay_in_the_largest_document(docs):
     assert line_dedup.dedup_lines(docs([])).count() == 0
 
 
+def plain_line_dedup(rows, min_chars=20, min_docs=3):
+    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
+    holders = {}
+    for doc_id, text, *_ in rows:
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(doc_id)
+    out = []
+    for doc_id, text, *_ in rows:
+        lines = (text or "").split("\n")
+        gone = lambda k: len(k) >= min_chars and len(holders[k]) >= min_docs and max(holders[k]) > doc_id
+        kept = [line for line in lines if not gone(key(line))]
+        out.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
+    return sorted(out)
+
+
+def test_line_dedup_equals_brute_force(docs):
+    """Among them a text of 200,000 lines, half of them shared."""
+    pick, shared = random.Random(8), [prose(i, 5) for i in range(40)]
+    line = lambda: pick.choice([lambda: pick.choice(shared), lambda: f" {pick.choice(shared).upper()}\t", lambda: prose(pick.random(), 4),
+                                lambda: "", lambda: "short"])()
+    rows = [(i, "\n".join(line() for _ in range(pick.randrange(12))), "en", "a") for i in range(60)]
+    many = [f"line number {i} of a very long text" for i in range(100_000)]
+    rows += [(70 + i, "\n".join(many), None, None) for i in range(3)] + [(69, "\n".join(many + many[::-1]), None, None)] + ODD
+    started = time.monotonic()
+    table = docs(rows).withColumns({"n_lines": F.lit("x"), "place": F.lit(1), "version": F.lit(2), "line": F.lit(3)})
+    got = [(r.doc_id, r.n_lines, r.n_dropped, r.text) for r in line_dedup.dedup_lines(table).collect()]
+    assert sorted(got) == plain_line_dedup(rows)
+    assert time.monotonic() - started < 120
+
+
+def plain_quality(text):
+    words = lambda t: re.findall(r"[^\x20\x09-\x0D]+", t)
+    text, seen, repeats = text or "", set(), 0
+    for line in filter(words, text.split("\n")):
+        repeats += line in seen
+        seen.add(line)
+    held = words(text)
+    windows = [tuple(held[i:i + 8]) for i in range(len(held) - 7)]
+    times = Counter(windows)
+    covered = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(8)}
+    return len(held), sum(map(len, held)), len(re.findall(r"[#*$%&|<>]", text)), repeats, len(covered)
+
+
+def test_line_quality_counts_equal_brute_force(docs):
+    pick = random.Random(9)
+    def text():
+        parts = [prose(pick.randrange(5), pick.randrange(1, 20)) for _ in range(pick.randrange(9))]
+        return pick.choice(["\n", " ", "\t\n", "\r\n# "]).join(parts)
+    rows = [(i, text(), "en", "a") for i in range(150)] + [(200, prose(1, 20_000), None, None)] + ODD
+    got = [(r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words)
+           for r in line_quality.clean_lines(docs(rows)).collect()]
+    assert sorted(got) == sorted((i, *plain_quality(t)) for i, t, *_ in rows)
+
+
+@pytest.mark.parametrize("end", [".\t", "!\r", "؟", "।", "。 "])
+def test_good_lines_stay_whatever_ends_them(docs, end):
+    line = prose(1, 30)[:-1] + end
+    assert line_quality.clean_lines(docs([(1, line, "en", "a")])).first().clean_text == line
+
+
 def test_line_quality_counts_and_verdict(docs):
     clean, menu = prose(1, 60), " | ".join(WORDS[:40])
     window = " ".join(WORDS[:8])
@@ -99,8 +163,9 @@ def test_blocks_of_short_texts_are_bounded(spark):
 
 def test_token_files_round_trip(docs):
     model = token_files.tokenizer_model()
-    texts = [prose(1, 50), "a  b", " \n x.\t y", "don't, it's 5.5. _.", "é. ½, a b", "x\0 y", None, ""]
-    plain = token_files._encoder(model)[0]
+    texts = [prose(1, 50), "a  b", " \n x.\t y", "don't, it's 5.5. _.", "é. ½, a b", "x\0 y", None, "",
+             "end<|endoftext|>. And <|endoftext|> x", prose(3, 30_000)]
+    plain = Tokenizer.from_str(model)
     want, start = [], 0
     for doc_id, text in enumerate(texts):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
@@ -129,7 +194,8 @@ def test_language_held_out_accuracy_and_rejection(docs):
 @pytest.mark.parametrize("question,leaks,same", [
     ("A train leaves the station with 40 passengers and each of the 40 pays a fare of 3 euros to the guard.", True, True),
     ("A train leaves the station with 55 passengers and each of the 55 pays a fare of 7 euros to the guard.", True, False),
-    ("A train leaves the station with 55 passengers and each of the 60 pays a fare of 7 euros to the guard.", False, False),
+    ("A train leaves the station with 55 passengers and each of the 60 pays a fare of 7 euros to the guard.", True, False),
+    ("A train leaves the station with 40 passengers and each of the 60 pays a fare of 3 euros to the guard.", True, False),
 ])
 def test_reparameterised_questions(docs, spark, question, leaks, same):
     item = "A train leaves the station with 40 passengers and each of the 40 pays a fare of 3 euros to the guard."
@@ -140,6 +206,26 @@ def test_reparameterised_questions(docs, spark, question, leaks, same):
         assert found[0].same_values == same
 
 
+def test_copies_with_one_changed_slot_are_found(docs, spark):
+    """Questions made up from words, names and numbers; each copy changes one."""
+    pick = random.Random(11)
+    names, items, copies = ["Ada", "Ben", "Cleo", "Dov"], [], []
+    for i in range(60):
+        words = prose(100 + i, pick.randrange(16, 40))[:-1].replace(".", "").split()
+        slots = pick.sample(range(2, len(words)), 4)
+        for k in slots:
+            words[k] = pick.choice([pick.choice(names), str(pick.randrange(2, 40))])
+        items.append((i, " ".join(words) + "?"))
+        k = pick.choice(slots)
+        words[k] = "Emil" if words[k].isalpha() else str(pick.randrange(50, 90))
+        copies.append((i, f"{prose(i, 20)}\n{' '.join(words)}?\n{prose(i + 500, 20)}", "en", "a"))
+    clean = [(100 + i, prose(1000 + i, 90), "en", "a") for i in range(60)]
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(
+        docs(copies + clean), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert len(found & {(i, i) for i in range(60)}) >= 0.9 * 60
+    assert not {d for d, _ in found if d >= 100}
+
+
 def test_edited_partial_and_renamed_questions(docs, spark):
     item = prose(7, 39).split()
     named = "Natalia sold 48 clips to her friends. Natalia then sold 24 more. How many did Natalia sell?"
