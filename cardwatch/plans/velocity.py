@@ -1,4 +1,5 @@
-"""Bursts on a card, measured against the card's own busiest windows so far."""
+"""Bursts and silences: a card measured against its own busiest windows so
+far, and all cards together against the same time on the days before."""
 
 from __future__ import annotations
 
@@ -15,11 +16,14 @@ from cardwatch.sources.tables import transactions
 BAND = 2
 MIN_DAYS = 3
 DAY = 86400 * MICROS
+VOLUME_BAND = 3
+VOLUME_DAYS = 7
 
 
-def _above(value: Column, days: Column, s1: Column, s2: Column, k: int) -> Column:
-    """Whether a value exceeds mean + ``k`` sigma, decided on whole numbers."""
-    excess = value.cast(DEC) * days - s1
+def _above(value: Column, days: Column, s1: Column, s2: Column, k: int, side: int = 1) -> Column:
+    """Whether a value exceeds mean + ``k`` sigma, or with side -1 falls below
+    mean - ``k`` sigma, decided on whole numbers."""
+    excess = (value.cast(DEC) * days - s1) * side
     return (excess > 0) & (excess * excess > k * k * (days * s2 - s1 * s1))
 
 
@@ -59,3 +63,31 @@ def velocity_alerts(txns: DataFrame, k: int = BAND, min_days: int = MIN_DAYS, si
 
 def card_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return velocity_alerts(transactions(spark, tables_dir))
+
+
+def volume_anomalies(txns: DataFrame, k: int = VOLUME_BAND, days: int = VOLUME_DAYS,
+                     interval_s: int = config.WINDOW_SECONDS) -> DataFrame:
+    """Intervals with far more or fewer transactions than at the same time on
+    each of the ``days`` days before.  ``txns`` holds each transaction once.
+
+    Silent intervals count as 0.  Rows are counted per interval first, so what
+    follows grows with the time covered alone.
+    """
+    width = interval_s * MICROS
+    counts = txns.groupBy(unit_start("ts", width).alias("at")).agg(F.count("*").alias("n"))
+    ends = counts.agg(F.min("at").alias("first"), F.max("at").alias("last")).filter("first is not null")
+    every = ends.select(F.explode(F.sequence("first", "last", F.lit(width))).alias("at"))
+    series = every.join(counts, "at", "left").select("at", F.coalesce("n", F.lit(0)).alias("n"))
+    later = F.explode(F.array(*[F.col("at") + F.lit(d * DAY) for d in range(1, days + 1)]))
+    n = F.col("n").cast(DEC)
+    base = series.select(later.alias("at"), "n").groupBy("at").agg(
+        F.count("*").alias("days"), F.sum(n).cast(DEC).alias("s1"), F.sum(n * n).cast(DEC).alias("s2")).filter(F.col("days") == days)
+    facts = (F.lit(days).cast(DEC), F.col("s1"), F.col("s2"), k)
+    direction = F.when(_above(F.col("n"), *facts), "high").when(_above(F.col("n"), *facts, side=-1), "low")
+    return series.join(base, "at").withColumn("direction", direction).filter("direction is not null").select(
+        to_ts("at").alias("interval_start"), to_ts(F.col("at") + width).alias("interval_end"), "direction", "n",
+        (F.col("s1").cast("double") / days).alias("base_mean"), population_sigma_from_sums("days", "s1", "s2").alias("base_sigma"))
+
+
+def transaction_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return volume_anomalies(transactions(spark, tables_dir))

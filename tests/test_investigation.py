@@ -6,7 +6,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from cardwatch.plans import incidents, places, shipped, velocity
+from cardwatch.plans import classifier, incidents, limits, places, shipped, velocity
 from cardwatch.sources.tables import card_txns
 from cardwatch.streaming import event_time
 
@@ -133,3 +133,37 @@ def test_reconciled_alerts(spark, sf01):
         assert (r.backfill_n, r.live_n) == (backfill[start].n, live[start].n if start in live else 0)
         assert r.live_n <= r.backfill_n and (r.live_n < r.backfill_n or (r.status, r.live_seq) == ("both", r.backfill_seq))
     assert pd.Series([r.status for r in got.values()]).nunique() > 1
+
+
+def test_spend_limit_refusals(spark, sf01, rows):
+    spent, want = defaultdict(int), {}
+    for r in rows:
+        key = r.card_id, r.ts.date()
+        if r.transaction_value > 0 and r.spend_limit > 0 and spent[key] + r.transaction_value > r.spend_limit:
+            want[r.seq] = spent[key]
+        else:
+            spent[key] += r.transaction_value
+    got = limits.spend_limit_refusals(spark, sf01).collect()
+    assert want and {r.seq: r.spent_before for r in got} == want and len(got) == len(want)
+
+
+def test_volume_anomalies(spark, sf01, rows):
+    at = lambda r: int((r.ts - EPOCH) / SECOND) // 600
+    counts = defaultdict(int)
+    for r in rows:
+        counts[at(r)] += 1
+    want = {}
+    for k in range(at(rows[0]) + 7 * 144, at(rows[-1]) + 1):
+        base = [counts.get(k - 144 * d, 0) for d in range(1, 8)]
+        excess = 7 * counts.get(k, 0) - sum(base)
+        if excess ** 2 > 9 * (7 * sum(x * x for x in base) - sum(base) ** 2):
+            want[k * 600] = (counts.get(k, 0), "high" if excess > 0 else "low")
+    got = {int((r.interval_start - EPOCH) / SECOND): (r.n, r.direction)
+           for r in velocity.transaction_volume_anomalies(spark, sf01).collect()}
+    assert want and got == want
+
+
+def test_trained_model_reports_its_quality(spark, sf01):
+    scores = classifier.fraud_classifier_train(spark, sf01)
+    assert scores.filter("score < 0 or score > 1").isEmpty() and not scores.isEmpty()
+    assert 0.75 <= classifier.model_quality(spark, sf01).first().area_under_roc <= 1
