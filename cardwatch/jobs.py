@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.plans import baselines, ingest, panes, shipped, store
+from cardwatch.plans import baselines, ingest, panes, review, shipped, store
 from cardwatch.session import build_session
 from cardwatch.sinks.writers import append_alerts, publish_alerts, write_alert_log, write_by_day
 from cardwatch.sources.tables import alert_log, pane_summaries, tx_messages, utc_day
@@ -45,6 +45,16 @@ def replace_alarms_of_day(spark: SparkSession, tables: str, out: str, day: str =
     _replace_day(baselines.detect_alarms_range(spark, tables, day), out, day)
 
 
+def store_review_queue(spark: SparkSession, tables: str, out: str) -> None:
+    """The cards to review on each day."""
+    write_by_day(review.daily_review_queue(spark, tables), out)
+
+
+def replace_review_queue_of_day(spark: SparkSession, tables: str, out: str, day: str = baselines.DEFAULT_DAY) -> None:
+    """The cards to review on one day; other days stay as they are."""
+    _replace_day(review.daily_review_queue(spark, tables, day).drop("day"), out, day)
+
+
 def _replace_day(rows: DataFrame, out: str, day: str) -> None:
     # The day's own folder is replaced, also by an empty one.
     rows.write.mode("overwrite").parquet(f"{out}/day={day}")
@@ -104,6 +114,7 @@ def log_alerts(spark: SparkSession, tables: str, out: str) -> None:
 
 JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {job.__name__: job for job in (
     store_alerts, store_card_alerts, store_pane_alerts, replace_alerts_of_day, replace_alarms_of_day,
+    store_review_queue, replace_review_queue_of_day,
     merge_alert_store, build_panes, check_panes, update_baselines, load_transactions, land_messages,
     store_transactions, publish_alert_log, log_alerts)}
 

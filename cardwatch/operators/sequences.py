@@ -172,3 +172,21 @@ def with_prior_max(df: DataFrame, order: str, value: str, out: str,
     carry = blocks.select(*place, F.max("_bmax").over(wb).alias("_carry"))
     j = d.join(carry, place, "left")
     return j.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).select(*df.columns, out)
+
+
+def with_prior_maxima(df: DataFrame, keys: Sequence[str], values: Sequence[str], span: int,
+                      order: Sequence[str] = ORDER) -> DataFrame:
+    """Add ``prior_<value>`` for each of ``values``: its greatest over the key's
+    earlier rows, null if they hold none.
+
+    Unlike ``with_prior_max`` this takes any order that is unique within a key,
+    and spreads a busy key over tasks by its number of rows.
+    """
+    place = [*keys, "_chunk"]
+    rows = in_chunks(df, keys, span, order)
+    earlier = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    chunks_before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    tops = rows.groupBy(*place).agg(*[F.max(v).alias(f"_top_{v}") for v in values])
+    carry = tops.select(*place, *[F.max(f"_top_{v}").over(chunks_before).alias(f"_carry_{v}") for v in values])
+    rows = rows.select("*", *[F.max(v).over(earlier).alias(f"_local_{v}") for v in values]).join(carry, place)
+    return rows.select(*df.columns, *[F.greatest(f"_local_{v}", f"_carry_{v}").alias(f"prior_{v}") for v in values])

@@ -51,12 +51,17 @@ def impossible_travel(txns: DataFrame, min_km: float = MIN_DISTANCE_KM, max_kmh:
         F.when(F.col("hours") > 0, F.col("distance_km") / F.col("hours")).alias("speed_kmh"))
 
 
+def grid_cell(coordinate: str, per_degree: int = CELLS_PER_DEGREE) -> Column:
+    """Lower edge of the grid cell that holds a latitude or longitude."""
+    return (F.floor(F.col(coordinate) * per_degree) / per_degree).alias(f"cell_{coordinate}")
+
+
 def common_places(txns: DataFrame, disputes: DataFrame, per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Cells of a grid in which cards were used before their first confirmed
     fraud, with the share of the cell's cards that this befell."""
-    cell = lambda c: (F.floor(F.col(c) * per_degree) / per_degree).alias(f"cell_{c}")
     order = F.struct("ts", "seq")
-    used = txns.filter(has_place()).select("card_id", "ts", order.alias("at"), cell("latitude"), cell("longitude"))
+    used = txns.filter(has_place()).select("card_id", "ts", order.alias("at"),
+                                         *[grid_cell(c, per_degree) for c in ("latitude", "longitude")])
     first = confirmed_frauds(txns, disputes).groupBy("card_id").agg(F.min(order).alias("first_fraud"))
     key = ["cell_latitude", "cell_longitude"]
     # Reduced to one row per card and cell before cards are counted.

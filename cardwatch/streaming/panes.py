@@ -14,22 +14,31 @@ under the batch id so a replay rewrites the same files):
 
 State holds only panes of windows that are still open, so it is bounded by
 the window length.  At end of input the open windows are emitted too.
+
+``PaneAlertJob`` tests each window as it becomes final and publishes its alert.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import config
+from cardwatch.functions.alerts import fraud_details, replay_safe_id
 from cardwatch.operators.time_units import MICROS
-from cardwatch.plans.panes import PANE_COLUMNS, merge_panes, pane_problem
+from cardwatch.plans.panes import PANE_COLUMNS, alerts_from_windows, merge_panes, pane_problem
 from cardwatch.schemas import PANE_SUMMARY
+from cardwatch.sinks.writers import publish_alerts
 from cardwatch.streaming.common import read_stream, run_until_done, stream_location
 
 FINAL_DELAY_SECONDS = 300
 MARKS = T.StructType([T.StructField("max_emitted", T.LongType()), T.StructField("final_until", T.LongType())])
+CLOSINGS = "batch bigint, max_emitted bigint, final_until bigint, closed_until bigint"
+ALERT_COLUMNS = ["alert_id", "card_id", "fraud_type", "fraud_details", "alert_ts", "window_start", "window_end", "n",
+                 "mean", "sigma", "last_amount"]
 
 
 class PaneRollup:
@@ -70,7 +79,8 @@ class PaneRollup:
         ).select("card_id", "pane_start", "p.*").select(*PANE_COLUMNS)
         seen = rows.agg(F.max(F.unix_micros("emitted_at"))).first()[0]
         new_max = max([v for v in (prev_max, seen) if v is not None], default=None)
-        new_final = new_max - self.delay_us if new_max is not None else None
+        # Windows that were closed at the end of an earlier input stay closed.
+        new_final = max((v for v in (prev_final, new_max and new_max - self.delay_us) if v is not None), default=None)
         if new_final is not None and new_final != prev_final:
             done = self._windows(current, prev_final, new_final)
         else:
@@ -99,3 +109,81 @@ def merge_window_summaries_stream(spark: SparkSession, tables_dir: str, files_pe
     last = spark.read.parquet(f"{out}/marks").agg(F.max("batch")).first()[0]
     job.flush(spark, last)
     return spark.read.option("basePath", f"{out}/windows").parquet(f"{out}/windows").drop("batch")
+
+
+class PaneAlertJob:
+    """Tests every window once, when it has become final.
+
+    The end of the input closes all open windows.  That is written down before
+    their alerts are, and completed at the next start if a failure came between.
+    Panes that arrive later are late for the closed windows.  ``publish`` gets
+    the alerts and the name of the step they belong to.
+    """
+
+    def __init__(self, out: str, publish: Callable[[DataFrame, str], None], size_s: int = config.WINDOW_SECONDS,
+                 slide_s: int = config.SLIDE_SECONDS, delay_s: int = FINAL_DELAY_SECONDS):
+        self.out, self.publish = out, publish
+        self.rollup = PaneRollup(f"{out}/rollup", size_s, slide_s, delay_s)
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Makes the list of closings, and completes one that was cut off."""
+        spark.createDataFrame([], CLOSINGS).write.mode("append").parquet(f"{self.out}/closings")
+        closing = self._closings(spark).orderBy(F.desc("batch")).first()
+        if closing and self.rollup._state(spark, closing.batch + 1)[0][1] != closing.closed_until:
+            self._complete(spark, closing)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.rollup(batch, batch_id)
+        spark = batch.sparkSession
+        self._emit(spark, spark.read.parquet(f"{self.rollup.out}/windows/batch={batch_id}"), f"batch-{batch_id}")
+
+    def close(self, spark: SparkSession) -> None:
+        """End of input: completes every window that is still open."""
+        last = spark.read.parquet(f"{self.rollup.out}/marks").agg(F.max("batch")).first()[0]
+        if not self._closings(spark).filter(F.col("batch") == last).isEmpty():
+            return
+        (newest, final), panes = self.rollup._state(spark, last + 1)
+        end = self.rollup._windows(panes, final, None).agg(F.max(F.unix_micros("window_end"))).first()[0]
+        if end is not None:
+            closing = spark.createDataFrame([(last, newest, final, end)], CLOSINGS).coalesce(1)
+            closing.write.mode("append").parquet(f"{self.out}/closings")
+            self._complete(spark, closing.first())
+
+    def alerts(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.out}/alerts").select(*ALERT_COLUMNS)
+
+    def _closings(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(CLOSINGS).parquet(f"{self.out}/closings")
+
+    def _complete(self, spark: SparkSession, closing) -> None:
+        _, panes = self.rollup._state(spark, closing.batch + 1)
+        self._emit(spark, self.rollup._windows(panes, closing.final_until, None), f"closed-{closing.batch}")
+        spark.createDataFrame([(closing.max_emitted, closing.closed_until)], MARKS).write.mode("overwrite").parquet(
+            f"{self.rollup.out}/marks/batch={closing.batch}")
+
+    def _emit(self, spark: SparkSession, windows: DataFrame, step: str) -> None:
+        alerts = alerts_from_windows(windows).withColumn(
+            "alert_id", replay_safe_id("card_id", F.unix_micros("window_start"), F.unix_micros("window_end"))).withColumn(
+            "fraud_details", fraud_details("card_id", "last_amount", "mean"))
+        place = f"{self.out}/alerts/step={step}"
+        alerts.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(place)
+        self.publish(spark.read.parquet(place), step)
+
+
+def run_pane_alerts(panes: DataFrame, job: PaneAlertJob, checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Runs the job over a stream of pane summaries.  With the default trigger
+    it reads all present ones and closes every window; with another it runs
+    until it is stopped, and open windows stay open."""
+    spark = panes.sparkSession
+    job.prepare(spark)
+    run_until_done(panes.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
+                   .trigger(**(trigger or {"availableNow": True})).start())
+    if trigger is None:
+        job.close(spark)
+    return job.alerts(spark)
+
+
+def detect_alerts_pane_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    out, checkpoint = stream_location(spark, "pane-alert-job", tables_dir)
+    job = PaneAlertJob(out, lambda alerts, step: publish_alerts(alerts, f"{out}/published/{step}"))
+    return run_pane_alerts(read_stream(spark, tables_dir, "pane_summaries", PANE_SUMMARY, files_per_trigger), job, checkpoint)
