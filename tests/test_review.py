@@ -187,3 +187,19 @@ def test_review_queue(spark, sf01, rows):
     assert {tuple(r) for r in review.daily_review_queue(spark, sf01).collect()} == want
     one = dt.date(2024, 5, 12)
     assert {tuple(r) for r in review.daily_review_queue(spark, sf01, str(one)).collect()} == {w for w in want if w[0] == one}
+
+
+def test_evaluation_counts(spark, sf01):
+    txns = card_txns(spark, sf01).dropDuplicates(["seq"])
+    disputes = spark.read.parquet(f"{sf01}/dispute_reports.parquet")
+    label = {r.seq: r.label for r in labels.fraud_labels(txns, disputes).collect() if r.label is not None}
+    seqs = lambda df: {r.seq for r in df.select("seq").collect()}
+    flagged = {"shipped_by_card": seqs(labels.shipped_flags(txns, ["card_id"])), "shipped_all_cards": seqs(labels.shipped_flags(txns, [])),
+               "documented": seqs(documented.trailing_alarms(txns).filter("alarm = 1")),
+               "running": seqs(documented.running_alarms(txns).filter("alarm = 1"))}
+    want = {}
+    for name, found in flagged.items():
+        c = Counter((s in found, y) for s, y in label.items())
+        tp, fp, fn, tn = c[True, 1], c[True, 0], c[False, 1], c[False, 0]
+        want[name] = tp, fp, fn, tn, tp / (tp + fp), tp / (tp + fn)
+    assert {r.detector: tuple(r)[1:] for r in labels.evaluate_detectors(spark, sf01).collect()} == want
