@@ -2,7 +2,7 @@
 
 Durations are given in seconds.  The defaults are those of the deployed
 detector: 10-minute windows sliding by 30 seconds over all cards, a
-5-second watermark and a band of one sigma.  The documented (README)
+5-second watermark and a band of one sigma.  The documented
 detector uses a trailing window of ``m`` rows and a band of ``k`` sigmas.
 """
 

@@ -75,7 +75,7 @@ def trailing_alarms(txns: DataFrame, keys: list[str] | None = ("card_id",), m: i
 
 
 def trailing_means_literal(txns: DataFrame, keys=("card_id",), m: int = config.TRAILING_ROWS) -> DataFrame:
-    """The README's moving average as written, beside the corrected one.
+    """The moving average that leaves out its oldest value, beside the corrected one.
 
     literal_mean = (sum of the m - 1 preceding values) / m;
     corrected_mean = mean of the m preceding values.
