@@ -17,23 +17,25 @@ commutative, so runs are merged in time order.
 
 Plan:
 
-1. rows -> ticks (1 s by default): the only step that sorts raw rows, with a
-   ``lag`` over ``(keys, tick)`` partitions.  Copies of a transaction share
-   their partition and sit next to each other after the sort, so they are
-   dropped in the same pass, with no separate shuffle.
-2. ticks -> panes (``gcd(size, slide)``), through units that each hold at
-   most 60 of the finer ones: order-free sums plus a bounded, sorted list of
-   ``(start, first, last)`` for the gaps between runs.
-3. panes -> windows: every pane is copied into the ``size / slide`` windows
-   that contain it and merged the same way.
-
-Raw rows are shuffled once; everything after works on summaries whose number
-grows with time span and keys, not with rows per second.  A hot second is
-the largest unit of work.
+1. rows -> ticks (a pane, or a fraction of a long one): the only step that
+   sorts raw rows, with a ``lag`` over ``(keys, tick)`` partitions.  Copies of a
+   transaction share their partition and sit next to each other after the sort,
+   so they are dropped in the same pass, with no separate shuffle.
+2. ticks -> panes (``gcd(size, slide)``), where these are longer.
+3. panes -> windows: panes are dealt out by key and span of time, in which a
+   sorted window function gives each pane those that share a window with it.
+   Windows with the same panes are merged once, and come into being in the
+   task that has their panes: the many overlapping windows are never shuffled,
+   and a filter on their figures applies before they are told apart.
+
+Raw rows are shuffled once, and panes once more.  The rows of one key in one
+tick are the largest unit of work.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,16 +47,11 @@ from cardwatch.functions.scoring import amount, float_diff_squared
 LAST_FIELDS = ["seq", "ts", "card_id", "transaction_value", "amount"]
 
 
-def _gap_sum(runs: Column) -> Column:
-    """Sum of (next.first - previous.last)^2 over a list sorted by start."""
-    n = F.size(runs)
-    later = F.slice(runs, 2, n - 1)
-    earlier = F.slice(runs, 1, n - 1)
-    gaps = F.zip_with(
-        later, earlier,
-        lambda b, a: F.pow((b["first"] - a["last"]).cast("double"), 2),
-    )
-    return F.aggregate(gaps, F.lit(0.0).cast("double"), lambda acc, g: acc + g)
+# The longest time whose rows are sorted as one unit, of all keys and of one.
+TICK = 60 * MICROS
+KEYED_TICK = 3600 * MICROS
+# A span of time, in which one task finds a key's windows, has up to so many panes.
+SPAN_PANES = 2048
 
 
 def tick_summaries(txns: DataFrame, keys: list[str], tick_us: int, unique: bool = False) -> DataFrame:
@@ -91,34 +88,32 @@ def tick_summaries(txns: DataFrame, keys: list[str], tick_us: int, unique: bool
     )
 
 
-def merge_units(runs: DataFrame, keys: list[str], width_us: int, extra_last: bool = True) -> DataFrame:
-    """Merge run summaries (column ``_unit`` = start in microseconds) into
-    coarser, width-aligned units."""
-    runs = runs.withColumn("_outer", F.col("_unit") - F.pmod(F.col("_unit"), F.lit(width_us)))
+def _merged(runs: DataFrame, group: list[str], extra_last: bool = True) -> DataFrame:
+    """One summary for the runs of each group, in order of ``_unit``."""
+    gap = F.pow((F.col("first") - F.lag("last").over(Window.partitionBy(*group).orderBy("_unit"))).cast("double"), 2)
     aggs = [
+        F.count(F.lit(1)).alias("panes"),
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
-        F.sum("inner").alias("_inner"),
+        F.sum(F.col("inner") + F.col("_gap")).alias("inner"),
         F.min_by("first", "_unit").alias("first"),
         F.max_by("last", "_unit").alias("last"),
-        F.array_sort(F.collect_list(F.struct(F.col("_unit").alias("start"), "first", "last"))).alias("_runs"),
     ]
     if extra_last:
         aggs.append(F.max_by("last_row", "_unit").alias("last_row"))
-    merged = runs.groupBy(*keys, "_outer").agg(*aggs)
-    return merged.select(
-        *keys,
-        F.col("_outer").alias("_unit"),
-        "n", "total",
-        (F.col("_inner") + _gap_sum(F.col("_runs"))).alias("inner"),
-        "first", "last",
-        *(["last_row"] if extra_last else []),
-    )
+    return runs.withColumn("_gap", F.coalesce(gap, F.lit(0.0))).groupBy(*group).agg(*aggs)
+
+
+def merge_units(runs: DataFrame, keys: list[str], width_us: int) -> DataFrame:
+    """Merge run summaries (column ``_unit`` = start in microseconds) into
+    coarser, width-aligned units."""
+    runs = runs.withColumn("_outer", F.col("_unit") - F.pmod(F.col("_unit"), F.lit(width_us)))
+    return _merged(runs, [*keys, "_outer"]).drop("panes").withColumnRenamed("_outer", "_unit")
 
 
 def pane_summaries(txns: DataFrame, keys: list[str], pane_us: int, unique: bool = False) -> DataFrame:
     """Run summaries per (keys, pane), pane start in ``_unit`` (microseconds)."""
-    chain = unit_chain(pane_us)
+    chain = unit_chain(pane_us, KEYED_TICK if keys else TICK)
     runs = tick_summaries(txns, keys, chain[0], unique=unique)
     for width in chain[1:]:
         runs = merge_units(runs, keys, width)
@@ -138,39 +133,68 @@ def window_starts(unit_start: Column, unit_us: int, size_us: int, slide_us: int)
     return F.filter(starts, lambda s: (s <= u) & (u + F.lit(unit_us) <= s + F.lit(size_us)))
 
 
-def merge_into_windows(runs: DataFrame, keys: list[str], size_us: int, extra_last: bool = True) -> DataFrame:
-    """Merge run summaries that carry their window start in ``_ws``."""
-    aggs = [
-        F.count(F.lit(1)).alias("panes"),
-        F.sum("n").alias("n"),
-        F.sum("total").alias("total"),
-        F.sum("inner").alias("_inner"),
-        F.min_by("first", "_unit").alias("first"),
-        F.max_by("last", "_unit").alias("last"),
-        F.array_sort(F.collect_list(F.struct(F.col("_unit").alias("start"), "first", "last"))).alias("_runs"),
-    ]
-    if extra_last:
-        aggs.append(F.max_by("last_row", "_unit").alias("last_row"))
-    w = runs.groupBy(*keys, "_ws").agg(*aggs)
-    ssd = F.pow(F.col("first").cast("double"), 2) + F.col("_inner") + _gap_sum(F.col("_runs"))
-    return w.select(
-        *keys,
-        to_ts(F.col("_ws")).alias("window_start"),
-        to_ts(F.col("_ws") + F.lit(size_us)).alias("window_end"),
-        "panes", "n", "total", ssd.alias("ssd"), "first", "last",
-        *(["last_row"] if extra_last else []),
-    )
+def windows_of(panes: DataFrame, keys: list[str], size_us: int, slide_us: int, pane_us: int, empty: Column,
+               add: Callable[[Column, Column], Column]) -> DataFrame:
+    """Every sliding window that contains a pane, with its panes merged.
+
+    ``panes`` has one row per keys and ``_unit``, the pane's start.  ``add``
+    merges a pane into what ``empty`` begins, in order of time.  Output: the
+    columns of the window's last pane, ``_ws``, the window's start, and
+    ``merged``.
+
+    Between two panes lie windows that all end with the first of them.  Those
+    that also begin with the same pane are merged as one.
+    """
+    reach = size_us - pane_us
+    span = size_us * max(1, SPAN_PANES * pane_us // size_us)
+    unit = F.col("_unit")
+    begin = lambda at: at - F.pmod(at, F.lit(span))
+    # A span holds the windows that start in it, so it needs panes from the next.
+    rows = panes.withColumn("_span", F.explode(F.when(
+        begin(unit - reach) == begin(unit), F.array(begin(unit))).otherwise(F.array(begin(unit - reach), begin(unit)))))
+    order = Window.partitionBy(*keys, "_span").orderBy("_unit")
+    rows = rows.select(
+        "*", F.collect_list(F.struct(*[c for c in panes.columns if c not in (*keys, "last_row")])).over(
+            order.rangeBetween(-reach, 0)).alias("_panes"),
+        F.lead("_unit").over(order).alias("_next"))
+
+    newest = F.least(unit, F.col("_next") - size_us, F.col("_span") + (span - 1))
+    oldest = F.greatest(unit - reach, "_span")
+
+    def starts(i: Column) -> Column:
+        """The windows that begin with the pane at a place in the list."""
+        latest = F.least(newest, F.get("_panes", i)["_unit"])
+        return F.struct(i.alias("i"), (latest - F.pmod(latest, F.lit(slide_us))).alias("newest"),
+                        F.greatest(oldest, F.get("_panes", i - 1)["_unit"] + 1).alias("oldest"))
+
+    every = F.transform(F.sequence(F.lit(0), F.size("_panes") - 1), starts)
+    some = F.filter(every, lambda s: s["newest"] >= s["oldest"])
+    merged = F.transform(some, lambda s: F.struct(s["newest"].alias("newest"), s["oldest"].alias("oldest"), F.aggregate(
+        F.slice("_panes", s["i"] + 1, F.size("_panes")), empty, add).alias("merged")))
+    rows = rows.select(*panes.columns, F.explode(merged).alias("_w"))
+    return rows.select(*panes.columns, F.col("_w.merged").alias("merged"), F.explode(
+        F.sequence("_w.newest", "_w.oldest", F.lit(-slide_us).cast("bigint"))).alias("_ws"))
 
 
 def windows_from_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us: int,
                        pane_us: int, extra_last: bool = True) -> DataFrame:
     """Merge pane summaries into every sliding window that contains them.
 
-    Output: keys, window_start, window_end, panes, n, total, ssd, first,
-    last and (optionally) last_row; only windows holding a pane exist.
+    Output: keys, window_start, window_end, panes, n, total, ssd, last and
+    (optionally) last_row; only windows holding a pane exist.
     """
-    exploded = panes.withColumn("_ws", F.explode(window_starts(F.col("_unit"), pane_us, size_us, slide_us)))
-    return merge_into_windows(exploded, keys, size_us, extra_last)
+    def add(a: Column, p: Column) -> Column:
+        gap = F.pow((p["first"] - a["last"]).cast("double"), 2)
+        return F.struct((a["panes"] + 1).alias("panes"), (a["n"] + p["n"]).alias("n"), (a["total"] + p["total"]).alias("total"),
+                        (a["ssd"] + gap + p["inner"]).alias("ssd"), p["last"].alias("last"))
+
+    zero = lambda name, kind: F.lit(0).cast(kind).alias(name)
+    # The first amount of a window is differenced against 0.
+    empty = F.struct(zero("panes", "bigint"), zero("n", "bigint"), zero("total", "double"), zero("ssd", "double"),
+                     zero("last", panes.schema["last"].dataType))
+    w = windows_of(panes, keys, size_us, slide_us, pane_us, empty, add)
+    return w.select(*keys, to_ts("_ws").alias("window_start"), to_ts(F.col("_ws") + F.lit(size_us)).alias("window_end"),
+                    "merged.*", *(["last_row"] if extra_last else []))
 
 
 def counted_window_summaries(rows: DataFrame, keys: list[str], size_us: int, slide_us: int,
@@ -182,11 +206,14 @@ def counted_window_summaries(rows: DataFrame, keys: list[str], size_us: int, sli
     ``(keys, _ws, tick)`` and merged up per window, as in the plain case.
     """
     pane_us = pane_width(size_us, slide_us)
-    chain = unit_chain(pane_us)
+    chain = unit_chain(pane_us, TICK)
     runs = tick_summaries(rows, [*keys, "_ws"], chain[0], unique=unique)
     for width in chain[1:]:
         runs = merge_units(runs, [*keys, "_ws"], width)
-    return merge_into_windows(runs, keys, size_us)
+    ssd = F.pow(F.col("first").cast("double"), 2) + F.col("inner")
+    return _merged(runs, [*keys, "_ws"]).select(
+        *keys, to_ts("_ws").alias("window_start"), to_ts(F.col("_ws") + F.lit(size_us)).alias("window_end"),
+        "panes", "n", "total", ssd.alias("ssd"), "last", "last_row")
 
 
 def sliding_summaries(txns: DataFrame, keys: list[str], size_s: int, slide_s: int,
