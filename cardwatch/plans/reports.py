@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardwatch import config
 from cardwatch.functions.scoring import population_sigma_from_sums, to_float32
-from cardwatch.operators.runs import window_starts
 from cardwatch.operators.sequences import DEC
+from cardwatch.operators.time_units import MICROS, pane_width, unit_start
 from cardwatch.plans.documented import alarms_per_card
 from cardwatch.plans.shipped import alerting_windows, window_summaries
 from cardwatch.sources.tables import card_txns, transactions, utc_day, utc_hour
@@ -154,18 +154,15 @@ def alert_window_transactions(spark: SparkSession, tables_dir: str,
                               slide_s: int = config.SLIDE_SECONDS) -> DataFrame:
     """The ordered transactions behind every per-card alert.
 
-    Each transaction of an alerting card is copied into the ``size/slide``
-    windows that contain it and equi-joined to the alerts on
-    ``(card_id, window_start)``; no range join.
+    Windows consist of whole panes, so an alert meets the transactions of each
+    of its panes by equality; no range join.
     """
     txns = transactions(spark, tables_dir).select("card_id", "seq", "ts", "transaction_value")
     alerts = _flagged(txns, ["card_id"]).select("card_id", "window_start", "window_end")
-    size_us, slide_us = size_s * 1_000_000, slide_s * 1_000_000
-    m = F.unix_micros("ts")
-    starts = F.transform(window_starts(m, 1, size_us, slide_us), F.timestamp_micros)
-    cards = alerts.select("card_id").distinct()
-    rows = txns.join(cards, "card_id", "left_semi").withColumn("window_start", F.explode(starts))
-    joined = rows.join(alerts, ["card_id", "window_start"])
+    pane = pane_width(size_s * MICROS, slide_s * MICROS)
+    start, end = F.unix_micros("window_start"), F.unix_micros("window_end")
+    covered = alerts.withColumn("_unit", F.explode(F.sequence(start, end - pane, F.lit(pane))))
+    joined = txns.withColumn("_unit", unit_start("ts", pane)).join(covered, ["card_id", "_unit"])
     g = joined.groupBy("card_id", "window_start", "window_end").agg(
         F.array_sort(F.collect_list(F.struct("ts", "seq", "transaction_value"))).alias("_rows")
     )

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from cardwatch.plans import store
+from cardwatch.plans import reports, store
 from stored import write_tables
 
 QUERIES = [
     store.alert_store_upsert,
+    reports.alert_window_transactions,
 ]
 
 
