@@ -4,12 +4,19 @@ import re
 
 import pytest
 
-from cardwatch.plans import reports, store
+from cardwatch.plans import blocking, reports, store
+from cardwatch.sources.tables import transactions
 from stored import write_tables
 
+
+def _window_blocks(spark, folder):
+    return blocking._blocks(transactions(spark, folder))["shipped_by_card"]
+
+
 QUERIES = [
     store.alert_store_upsert,
     reports.alert_window_transactions,
+    _window_blocks,
 ]
 
 
