@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cardwatch.plans import blocking, reports, store
+from cardwatch.plans import blocking, reports, review, store
 from cardwatch.sources.tables import transactions
 from stored import write_tables
 
@@ -17,6 +17,7 @@ QUERIES = [
     store.alert_store_upsert,
     reports.alert_window_transactions,
     _window_blocks,
+    review.daily_review_queue,
 ]
 
 
