@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cardwatch.plans import blocking, reports, review, store
+from cardwatch.plans import blocking, reports, review, shipped, store
 from cardwatch.sources.tables import transactions
 from stored import write_tables
 
@@ -18,6 +18,7 @@ QUERIES = [
     reports.alert_window_transactions,
     _window_blocks,
     review.daily_review_queue,
+    shipped.window_summaries_per_card,
 ]
 
 
