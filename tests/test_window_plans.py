@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cardwatch.plans import blocking, reports, review, shipped, store
+from cardwatch.plans import blocking, labels, reports, review, shipped, store
 from cardwatch.sources.tables import transactions
 from stored import write_tables
 
@@ -19,6 +19,7 @@ QUERIES = [
     _window_blocks,
     review.daily_review_queue,
     shipped.window_summaries_per_card,
+    labels.dispute_alert_coverage,
 ]
 
 
