@@ -20,6 +20,7 @@ QUERIES = [
     review.daily_review_queue,
     shipped.window_summaries_per_card,
     labels.dispute_alert_coverage,
+    labels.evaluate_detectors,
 ]
 
 
