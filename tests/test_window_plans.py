@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cardwatch.plans import blocking, labels, reports, review, shipped, store
+from cardwatch.plans import blocking, incidents, labels, reports, review, shipped, store
 from cardwatch.sources.tables import transactions
 from stored import write_tables
 
@@ -21,6 +21,7 @@ QUERIES = [
     shipped.window_summaries_per_card,
     labels.dispute_alert_coverage,
     labels.evaluate_detectors,
+    incidents.alert_incidents,
 ]
 
 
