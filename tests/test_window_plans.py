@@ -22,6 +22,7 @@ QUERIES = [
     labels.dispute_alert_coverage,
     labels.evaluate_detectors,
     incidents.alert_incidents,
+    shipped.alerts_per_card,
 ]
 
 
