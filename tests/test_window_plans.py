@@ -23,6 +23,7 @@ QUERIES = [
     labels.evaluate_detectors,
     incidents.alert_incidents,
     shipped.alerts_per_card,
+    reports.alerts_per_card_top,
 ]
 
 
