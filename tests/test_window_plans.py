@@ -24,6 +24,7 @@ QUERIES = [
     incidents.alert_incidents,
     shipped.alerts_per_card,
     reports.alerts_per_card_top,
+    reports.alert_direction_breakdown,
 ]
 
 
