@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import config
 from cardwatch.functions.scoring import population_sigma_from_sums
-from cardwatch.operators.runs import window_starts
+from cardwatch.operators.runs import windows_of
 from cardwatch.operators.sequences import DEC
 from cardwatch.operators.time_units import MICROS, pane_width, to_ts, unit_start
 from cardwatch.sources.tables import transactions
@@ -32,15 +32,17 @@ def velocity_alerts(txns: DataFrame, k: int = BAND, min_days: int = MIN_DAYS, si
     """Windows of a card with more transactions, or more money, than the peaks
     of its earlier days suggest.  ``txns`` holds each transaction once.
 
-    Rows are summed per pane first; only panes are copied into windows.
+    Rows are summed per pane first, and windows are merged from the panes.
     """
     size, slide = size_s * MICROS, slide_s * MICROS
     pane = pane_width(size, slide)
     value = F.col("transaction_value")
     panes = txns.groupBy("card_id", unit_start("ts", pane).alias("_unit")).agg(
         F.count("*").alias("n"), F.sum(value).alias("total"))
-    windows = (panes.withColumn("_ws", F.explode(window_starts(F.col("_unit"), pane, size, slide)))
-               .groupBy("card_id", "_ws").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+    none = F.lit(0).cast("bigint")
+    add = lambda a, p: F.struct((a["n"] + p["n"]).alias("n"), (a["total"] + p["total"]).alias("total"))
+    windows = windows_of(panes, ["card_id"], size, slide, pane, F.struct(none.alias("n"), none.alias("total")), add).select(
+        "card_id", "_ws", "merged.*")
     # A window that ends at midnight belongs to the day before.
     windows = windows.withColumn("day", F.floor((F.col("_ws") + size - 1) / DAY))
     peaks = windows.groupBy("card_id", "day").agg(F.max("n").alias("n"), F.max("total").alias("total"))

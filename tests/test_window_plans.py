@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cardwatch.plans import blocking, incidents, labels, reports, review, shipped, store
+from cardwatch.plans import blocking, incidents, labels, reports, review, shipped, store, velocity
 from cardwatch.sources.tables import transactions
 from stored import write_tables
 
@@ -25,6 +25,7 @@ QUERIES = [
     shipped.alerts_per_card,
     reports.alerts_per_card_top,
     reports.alert_direction_breakdown,
+    velocity.card_velocity_alerts,
 ]
 
 
