@@ -26,6 +26,7 @@ QUERIES = [
     reports.alerts_per_card_top,
     reports.alert_direction_breakdown,
     velocity.card_velocity_alerts,
+    shipped.alerts_per_card_daily,
 ]
 
 
