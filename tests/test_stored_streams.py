@@ -2,11 +2,12 @@
 
 import pytest
 
-from cardwatch.streaming import probes
+from cardwatch.streaming import online, probes
 from stored import write_tables
 
 STREAMS = [
     (probes.card_probe_alerts_stream, 1),
+    (online.detect_alarms_online_stream, 3),
 ]
 
 
