@@ -2,12 +2,13 @@
 
 import pytest
 
-from cardwatch.streaming import online, probes
+from cardwatch.streaming import event_time, online, probes
 from stored import write_tables
 
 STREAMS = [
     (probes.card_probe_alerts_stream, 1),
     (online.detect_alarms_online_stream, 3),
+    (event_time.detect_alerts_stream_event_time, 20),
 ]
 
 
