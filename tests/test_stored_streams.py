@@ -2,13 +2,14 @@
 
 import pytest
 
-from cardwatch.streaming import event_time, online, probes
+from cardwatch.streaming import event_time, online, panes, probes
 from stored import write_tables
 
 STREAMS = [
     (probes.card_probe_alerts_stream, 1),
     (online.detect_alarms_online_stream, 3),
     (event_time.detect_alerts_stream_event_time, 20),
+    (panes.detect_alerts_pane_stream, 19),
 ]
 
 
