@@ -3,6 +3,7 @@
 import pytest
 
 from cardwatch.streaming import event_time, online, panes, probes
+from cardwatch.streaming import ingest as landing
 from stored import write_tables
 
 STREAMS = [
@@ -10,6 +11,7 @@ STREAMS = [
     (online.detect_alarms_online_stream, 3),
     (event_time.detect_alerts_stream_event_time, 20),
     (panes.detect_alerts_pane_stream, 19),
+    (landing.ingest_transactions_stream, 3),
 ]
 
 
