@@ -12,6 +12,7 @@ STREAMS = [
     (event_time.detect_alerts_stream_event_time, 20),
     (panes.detect_alerts_pane_stream, 19),
     (landing.ingest_transactions_stream, 3),
+    (panes.merge_window_summaries_stream, 21),
 ]
 
 
