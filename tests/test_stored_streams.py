@@ -13,6 +13,7 @@ STREAMS = [
     (panes.detect_alerts_pane_stream, 19),
     (landing.ingest_transactions_stream, 3),
     (panes.merge_window_summaries_stream, 21),
+    (online.running_alarm_stream, 3),
 ]
 
 
