@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardwatch.streaming import event_time, online, panes, probes
+from cardwatch.streaming import event_time, online, panes, probes, scoring
 from cardwatch.streaming import ingest as landing
 from stored import write_tables
 
@@ -14,6 +14,7 @@ STREAMS = [
     (landing.ingest_transactions_stream, 3),
     (panes.merge_window_summaries_stream, 21),
     (online.running_alarm_stream, 3),
+    (scoring.fraud_scores_stream, 3),
 ]
 
 
