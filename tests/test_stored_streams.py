@@ -15,6 +15,7 @@ STREAMS = [
     (panes.merge_window_summaries_stream, 21),
     (online.running_alarm_stream, 3),
     (scoring.fraud_scores_stream, 3),
+    (online.running_stats_stream, 1),
 ]
 
 
