@@ -16,6 +16,7 @@ STREAMS = [
     (online.running_alarm_stream, 3),
     (scoring.fraud_scores_stream, 3),
     (online.running_stats_stream, 1),
+    (event_time.window_summaries_stream, 20),
 ]
 
 
