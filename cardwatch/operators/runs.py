@@ -197,22 +197,46 @@ def windows_from_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us
                     "merged.*", *(["last_row"] if extra_last else []))
 
 
-def counted_window_summaries(rows: DataFrame, keys: list[str], size_us: int, slide_us: int,
-                             unique: bool = True) -> DataFrame:
-    """Window summaries when each row counts only in some of its windows.
+def _versions(runs: DataFrame, unit: str, until: str | None = None) -> DataFrame:
+    """Repeats each run for every ``_since`` of its unit that it counts from.
 
-    ``rows`` carries ``_ws``, the start of one window the row counts in (a
-    row appears once per counted window).  Rows are summarised per
-    ``(keys, _ws, tick)`` and merged up per window, as in the plain case.
+    ``until`` names the next ``_since`` of the same run, which replaces it.
     """
-    pane_us = pane_width(size_us, slide_us)
-    chain = unit_chain(pane_us, TICK)
-    runs = tick_summaries(rows, [*keys, "_ws"], chain[0], unique=unique)
+    counts = lambda s: (s >= F.col("_since")) & (F.lit(True) if until is None else F.col(until).isNull() | (s < F.col(until)))
+    every = runs.withColumn("_every", F.collect_set("_since").over(Window.partitionBy(unit)))
+    return every.withColumn("_since", F.explode(F.filter("_every", counts))).drop("_every")
+
+
+def counted_window_summaries(rows: DataFrame, size_us: int, slide_us: int, after: Column,
+                             lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Window summaries of all keys when a row counts only in its windows that
+    end later than ``after``; of the windows ending in ``(lo, hi]``.
+
+    ``rows`` holds each transaction once.  Most rows count in all their windows.
+    A tick has one summary for the windows without its late rows, and one more
+    from each window on in which some of them begin to count, so rows are
+    repeated only in ticks with late ones.  The same holds for panes, which are
+    then merged per window.
+    """
+    t = F.unix_micros("ts")
+    open_until = F.greatest(t, after) - F.lit(size_us)
+    latest = lambda at: at - F.pmod(at, F.lit(slide_us))
+    rows = rows.withColumn("_since", latest(open_until) + F.lit(slide_us)).filter(F.col("_since") <= latest(t))
+    in_range = lambda first, last: (F.lit(True) if lo is None else last + F.lit(size_us) > F.lit(lo)) & (
+        F.lit(True) if hi is None else first + F.lit(size_us) <= F.lit(hi))
+    chain = unit_chain(pane_width(size_us, slide_us))
+    rows = rows.filter(in_range(F.col("_since"), latest(t))).withColumn("_tick", unit_start("ts", chain[0]))
+    runs = tick_summaries(_versions(rows, "_tick"), ["_tick", "_since"], chain[0], unique=True).drop("_tick")
     for width in chain[1:]:
-        runs = merge_units(runs, [*keys, "_ws"], width)
+        runs = runs.withColumn("_outer", F.col("_unit") - F.pmod(F.col("_unit"), F.lit(width)))
+        runs = runs.withColumn("_next", F.lead("_since").over(Window.partitionBy("_outer", "_unit").orderBy("_since")))
+        runs = _merged(_versions(runs, "_outer", "_next"), ["_outer", "_since"]).drop("panes").withColumnRenamed("_outer", "_unit")
+    newer = F.lead("_since").over(Window.partitionBy("_unit").orderBy("_since")) - F.lit(slide_us)
+    runs = runs.withColumn("_last", F.least(latest(F.col("_unit")), newer)).withColumn(
+        "_ws", F.explode(F.sequence("_since", "_last", F.lit(slide_us).cast("bigint"))))
     ssd = F.pow(F.col("first").cast("double"), 2) + F.col("inner")
-    return _merged(runs, [*keys, "_ws"]).select(
-        *keys, to_ts("_ws").alias("window_start"), to_ts(F.col("_ws") + F.lit(size_us)).alias("window_end"),
+    return _merged(runs.filter(in_range(F.col("_ws"), F.col("_ws"))), ["_ws"]).select(
+        to_ts("_ws").alias("window_start"), to_ts(F.col("_ws") + F.lit(size_us)).alias("window_end"),
         "panes", "n", "total", ssd.alias("ssd"), "last", "last_row")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import config
-from cardwatch.operators.runs import counted_window_summaries, window_starts
+from cardwatch.operators.runs import counted_window_summaries
 from cardwatch.operators.sequences import with_prior_max
 from cardwatch.operators.time_units import MICROS
 from cardwatch.plans.shipped import alerting_windows, build_alerts, ALERT_COLUMNS
@@ -44,8 +44,9 @@ SUMMARY_COLUMNS = ["window_start", "window_end", "n", "total", "mean", "ssd", "s
                    "last_seq", "last_card_id", "last_amount", "last_transaction_value"]
 
 
-def _summaries(counted: DataFrame, size_us: int, slide_us: int) -> DataFrame:
-    s = counted_window_summaries(counted, [], size_us, slide_us)
+def _summaries(pending: DataFrame, size_us: int, slide_us: int, lo: int | None, hi: int | None) -> DataFrame:
+    """The windows ending in (lo, hi], of the rows that met them open."""
+    s = counted_window_summaries(pending, size_us, slide_us, F.col("_wm"), lo, hi)
     return s.select(
         "window_start", "window_end", "n", "total", (F.col("total") / F.col("n")).alias("mean"), "ssd",
         F.sqrt(F.col("ssd") / F.col("n")).alias("sigma"),
@@ -55,15 +56,6 @@ def _summaries(counted: DataFrame, size_us: int, slide_us: int) -> DataFrame:
     )
 
 
-def _counted(pending: DataFrame, size_us: int, slide_us: int, lo, hi) -> DataFrame:
-    """(row, window) pairs of the rows' counted windows ending in (lo, hi]."""
-    starts = window_starts(F.unix_micros("ts"), 1, size_us, slide_us)
-    ends_after = lambda s: (s + F.lit(size_us) > F.coalesce(F.col("_wm"), F.lit(-(2 ** 62))))
-    in_range = lambda s: ((s + F.lit(size_us) > F.lit(lo)) if lo is not None else F.lit(True)) & (
-        (s + F.lit(size_us) <= F.lit(hi)) if hi is not None else F.lit(True))
-    return pending.withColumn("_ws", F.explode(F.filter(starts, lambda s: ends_after(s) & in_range(s))))
-
-
 class WindowStream:
     """foreachBatch body of the event-time window job."""
 
@@ -100,11 +92,9 @@ class WindowStream:
         new_wm = new_max - self.delay_us if new_max is not None else None
         pending = pending.unionByName(rows)
         if new_wm is not None and new_wm != prev_wm:
-            done = _summaries(_counted(pending, self.size_us, self.slide_us, prev_wm, new_wm),
-                              self.size_us, self.slide_us)
+            done = _summaries(pending, self.size_us, self.slide_us, prev_wm, new_wm)
         else:
-            done = spark.createDataFrame([], _summaries(_counted(pending, self.size_us, self.slide_us, 0, 0),
-                                                        self.size_us, self.slide_us).schema)
+            done = spark.createDataFrame([], _summaries(pending, self.size_us, self.slide_us, 0, 0).schema)
         done.write.mode("overwrite").parquet(f"{self.out}/windows/batch={batch_id}")
         # Keep the rows that can still count in a window not yet emitted.
         t = F.unix_micros("ts")
@@ -118,7 +108,7 @@ class WindowStream:
         """End of input: emit every window still open (under batch -1)."""
         marks = spark.read.schema(MARKS).parquet(f"{self.out}/marks/batch={last_batch_id}").first()
         pending = spark.read.schema(PENDING).parquet(f"{self.out}/pending/batch={last_batch_id}")
-        done = _summaries(_counted(pending, self.size_us, self.slide_us, marks.wm, None), self.size_us, self.slide_us)
+        done = _summaries(pending, self.size_us, self.slide_us, marks.wm, None)
         done.write.mode("overwrite").parquet(f"{self.out}/windows/batch=-1")
 
     def windows(self, spark) -> DataFrame:
@@ -164,8 +154,7 @@ def window_summaries_with_lateness(txns: DataFrame, size_s: int = config.WINDOW_
     rows = txns.select("seq", "card_id", "ts", "transaction_value").dropDuplicates(["seq"])
     rows = with_prior_max(rows.withColumn("_us", F.unix_micros("ts")), "seq", "_us", "_prior")
     rows = rows.withColumn("_wm", F.col("_prior") - F.lit(delay_s * MICROS)).drop("_us", "_prior")
-    return _summaries(_counted(rows, size_s * MICROS, slide_s * MICROS, None, None),
-                      size_s * MICROS, slide_s * MICROS).select(*SUMMARY_COLUMNS[:-1])
+    return _summaries(rows, size_s * MICROS, slide_s * MICROS, None, None).select(*SUMMARY_COLUMNS[:-1])
 
 
 def window_summaries_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
