@@ -95,3 +95,10 @@ def test_busy_days_are_split(spark, monkeypatch, keys):
         before.append(value)
         assert sums[seq] == (len(before), pytest.approx(sum(before) / len(before)))
     assert len(got) == len(sums) == len(rows)
+
+
+@pytest.mark.parametrize("detector", [documented.trailing_alarms, documented.running_alarms])
+def test_cards_with_few_rows_are_shuffled_once(spark, detector):
+    table = spark.createDataFrame([(i, i % 3, T0 + dt.timedelta(days=i), i) for i in range(30)], SCHEMA)
+    plan = detector(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
