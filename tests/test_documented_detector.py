@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import sequences
-from cardwatch.plans import documented
+from cardwatch.plans import classifier, documented
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 SCHEMA = "seq bigint, card_id bigint, ts timestamp, transaction_value bigint"
@@ -97,7 +97,7 @@ def test_busy_days_are_split(spark, monkeypatch, keys):
     assert len(got) == len(sums) == len(rows)
 
 
-@pytest.mark.parametrize("detector", [documented.trailing_alarms, documented.running_alarms])
+@pytest.mark.parametrize("detector", [documented.trailing_alarms, documented.running_alarms, classifier.transaction_features])
 def test_cards_with_few_rows_are_shuffled_once(spark, detector):
     table = spark.createDataFrame([(i, i % 3, T0 + dt.timedelta(days=i), i) for i in range(30)], SCHEMA)
     plan = detector(table)._jdf.queryExecution().executedPlan().toString()
