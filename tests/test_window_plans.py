@@ -36,3 +36,12 @@ def test_windows_are_not_shuffled(spark, tmp_path, query):
     keys = re.findall(r"Exchange hashpartitioning\((.*)", plan)
     assert any("_span#" in k for k in keys)
     assert not any("_ws#" in k for k in keys)
+
+
+@pytest.mark.parametrize("query, most", [
+    (labels.dispute_alert_coverage, 2),
+    (labels.evaluate_detectors, 5),
+], ids=lambda q: getattr(q, "__name__", None))
+def test_detectors_drop_copies_without_a_shuffle(spark, tmp_path, query, most):
+    plan = query(spark, write_tables(spark, tmp_path / "tables"))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(seq#\d+L, \d+\)", plan)) <= most
