@@ -11,9 +11,9 @@ from cardwatch import config
 from cardwatch.operators.sequences import with_prior_maxima
 from cardwatch.operators.time_units import MICROS
 from cardwatch.plans.documented import running_alarms, trailing_alarms
-from cardwatch.plans.labels import fraud_labels
+from cardwatch.plans.labels import with_labels
 from cardwatch.plans.shipped import alerting_windows, window_summaries
-from cardwatch.sources.tables import dispute_reports, transactions
+from cardwatch.sources.tables import card_txns, dispute_reports, unique_by_seq
 
 BLOCK_SECONDS = 86400
 DETECTORS = ("shipped_by_card", "shipped_all_cards", "documented", "running")
@@ -26,7 +26,7 @@ def _blocks(txns: DataFrame) -> dict[str, DataFrame]:
     other detectors flag a transaction as it comes, which itself still passes.
     """
     def of_windows(keys: list[str]) -> DataFrame:
-        flagged = alerting_windows(window_summaries(txns, keys, unique=True))
+        flagged = alerting_windows(window_summaries(txns, keys))
         return flagged.select(F.col("last_card_id").alias("card_id"), F.col("window_end").alias("ts"),
                               F.lit(None).cast("bigint").alias("seq")).distinct()
 
@@ -34,8 +34,8 @@ def _blocks(txns: DataFrame) -> dict[str, DataFrame]:
         return alarms.filter("alarm = 1").select("card_id", "ts", "seq")
 
     return dict(zip(DETECTORS, (
-        of_windows(["card_id"]), of_windows([]), of_alarms(trailing_alarms(txns, ["card_id"], unique=True)),
-        of_alarms(running_alarms(txns, ["card_id"], unique=True)))))
+        of_windows(["card_id"]), of_windows([]), of_alarms(trailing_alarms(txns, ["card_id"])),
+        of_alarms(running_alarms(txns, ["card_id"])))))
 
 
 def simulated_blocks(txns: DataFrame, disputes: DataFrame, block_s: int = BLOCK_SECONDS) -> DataFrame:
@@ -43,17 +43,17 @@ def simulated_blocks(txns: DataFrame, disputes: DataFrame, block_s: int = BLOCK_
 
     The blocks of all detectors are put among the card's transactions in order
     of time.  As all last equally long, a transaction is refused if the latest
-    one before it still lasts.  ``txns`` holds each transaction once.
+    one before it still lasts.  ``txns`` may hold copies: each detector drops
+    them as it sorts.
     """
-    started = lambda name: [F.when(F.lit(d == name), F.unix_micros("ts")).alias(d) for d in DETECTORS]
-    labels = fraud_labels(txns, disputes).select("seq", "label")
     # Place in the order of equal times: blocks of windows (a null seq comes
     # first), then each transaction with the blocks it starts after it.
-    rows = txns.select("seq", "card_id", "ts", "transaction_value").join(labels, "seq").select(
-        "card_id", "ts", "seq", F.lit(0).alias("after"), "label", "transaction_value", *started(""))
-    blocks = [b.select("card_id", "ts", "seq", F.lit(1 + DETECTORS.index(name)).alias("after"), *started(name))
+    once = unique_by_seq(txns.select("seq", "card_id", "ts", "transaction_value"))
+    rows = with_labels(once, disputes).select("card_id", "ts", "seq", F.lit(0).alias("after"), "label", "transaction_value")
+    blocks = [b.select("card_id", "ts", "seq", F.lit(1 + DETECTORS.index(name)).alias("after"))
               for name, b in _blocks(txns).items()]
     line = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), blocks, rows).checkpoint()
+    line = line.withColumns({d: F.when(F.col("after") == 1 + i, F.unix_micros("ts")) for i, d in enumerate(DETECTORS)})
     line = with_prior_maxima(line, ["card_id"], DETECTORS, config.KEYED_CHUNK_SECONDS, ["ts", "seq", "after"])
 
     sums = []
@@ -69,4 +69,4 @@ def simulated_blocks(txns: DataFrame, disputes: DataFrame, block_s: int = BLOCK_
 
 
 def card_block_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return simulated_blocks(transactions(spark, tables_dir), dispute_reports(spark, tables_dir))
+    return simulated_blocks(card_txns(spark, tables_dir), dispute_reports(spark, tables_dir))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cardwatch.plans import blocking, incidents, labels, reports, review, shipped, store, velocity
-from cardwatch.sources.tables import transactions
+from cardwatch.sources.tables import card_txns, dispute_reports, transactions
 from stored import write_tables
 
 
@@ -45,3 +45,10 @@ def test_windows_are_not_shuffled(spark, tmp_path, query):
 def test_detectors_drop_copies_without_a_shuffle(spark, tmp_path, query, most):
     plan = query(spark, write_tables(spark, tmp_path / "tables"))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(seq#\d+L, \d+\)", plan)) <= most
+
+
+def test_copies_do_not_change_simulated_blocks(spark, tmp_path):
+    folder = write_tables(spark, tmp_path / "tables")
+    txns, disputes = card_txns(spark, folder), dispute_reports(spark, folder)
+    once = blocking.simulated_blocks(txns, disputes).collect()
+    assert blocking.simulated_blocks(txns.unionByName(txns), disputes).collect() == once
