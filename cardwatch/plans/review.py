@@ -11,7 +11,7 @@ from cardwatch import config
 from cardwatch.plans.documented import trailing_alarms
 from cardwatch.plans.labels import shipped_flags
 from cardwatch.plans.places import impossible_travel
-from cardwatch.sources.tables import dispute_reports, transactions, utc_day
+from cardwatch.sources.tables import card_txns, dispute_reports, unique_by_seq, utc_day
 from cardwatch.streaming.probes import probe_alerts
 
 CARDS_PER_DAY = 100
@@ -21,8 +21,9 @@ def review_queue(txns: DataFrame, disputes: DataFrame, per_day: int = CARDS_PER_
     """Each day's cards that most detectors flag, without those that had been
     disputed by its end.
 
-    A transaction counts once, however many detectors flag it.  ``txns`` holds
-    each transaction once; ``day`` limits the queue to one date.
+    A transaction counts once, however many detectors flag it.  ``txns`` may hold
+    copies, which each detector drops as it sorts; ``day`` limits the queue to one
+    date.
     """
     past = txns
     if day is not None:
@@ -30,10 +31,11 @@ def review_queue(txns: DataFrame, disputes: DataFrame, per_day: int = CARDS_PER_
         # of arrival, so transactions of any time can come between them.
         end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp") + F.make_dt_interval(secs=F.lit(config.WINDOW_SECONDS))
         past = txns.filter(F.col("ts") < end)
-    found = [shipped_flags(past, ["card_id"]), trailing_alarms(past, ["card_id"], unique=True).filter("alarm = 1"),
-             impossible_travel(past), probe_alerts(txns.select("seq", "card_id", "ts", "transaction_value"))]
+    found = [shipped_flags(past, ["card_id"]), trailing_alarms(past, ["card_id"]).filter("alarm = 1"),
+             impossible_travel(past), probe_alerts(txns.select("seq", "card_id", "ts", "transaction_value"), unique=False)]
     flags = reduce(DataFrame.unionByName, [f.select("seq", F.lit(1 << i).alias("by")) for i, f in enumerate(found)])
-    flags = flags.groupBy("seq").agg(F.bit_or("by").alias("by")).join(txns, "seq").withColumn("day", utc_day())
+    once = unique_by_seq(txns.select("seq", "card_id", "ts", "transaction_value"))
+    flags = flags.groupBy("seq").agg(F.bit_or("by").alias("by")).join(once, "seq").withColumn("day", utc_day())
     if day is not None:
         flags = flags.filter(F.col("day") == F.lit(day).cast("date"))
     cards = flags.groupBy("day", "card_id").agg(
@@ -49,4 +51,4 @@ def review_queue(txns: DataFrame, disputes: DataFrame, per_day: int = CARDS_PER_
 
 
 def daily_review_queue(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
-    return review_queue(transactions(spark, tables_dir), dispute_reports(spark, tables_dir), day=day)
+    return review_queue(card_txns(spark, tables_dir), dispute_reports(spark, tables_dir), day=day)

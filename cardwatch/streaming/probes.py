@@ -34,17 +34,17 @@ def _is_probe(value: Column, ts: Column) -> Column:
     return (value > 0) & (value <= F.expr(f"transaction_value div {TIMES_SMALLER}")) & (gap <= WITHIN_SECONDS * MICROS)
 
 
-def probe_alerts(rows: DataFrame, new: Column | None = None) -> DataFrame:
+def probe_alerts(rows: DataFrame, new: Column | None = None, unique: bool = True) -> DataFrame:
     """Payments with at least two probes directly before them on their card.
 
-    ``rows`` holds each transaction once; only those for which ``new`` holds are
-    tested.  The last two transactions rule out nearly all payments.  The others
+    ``rows`` holds each transaction once unless ``unique`` is false; only those for
+    which ``new`` holds are tested.  The last two transactions rule out nearly all payments.  The others
     meet the small payments of their card near their time, and the unbroken run
     of these that ends at the payment is counted.
     """
     here = F.struct("seq", "ts", F.col("transaction_value").alias("value"))
     rows = with_preceding_values(rows.withColumn("here", here), ["card_id"], "here", MIN_PROBES, CHUNK_POSITIONS, "last",
-                                 ["seq"])
+                                 ["seq"], unique)
     rows = rows.withColumn("prev_seq", F.try_element_at("last.seq", F.lit(-1)))
     likely = F.size("last") == MIN_PROBES
     for i in range(MIN_PROBES):
