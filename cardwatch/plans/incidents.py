@@ -11,19 +11,19 @@ from cardwatch.functions.scoring import outside_band
 from cardwatch.operators.time_units import MICROS, pane_width, to_ts, unit_start
 from cardwatch.plans.labels import confirmed_frauds
 from cardwatch.plans.shipped import alerting_windows, window_summaries
-from cardwatch.sources.tables import card_txns, dispute_reports, transactions
+from cardwatch.sources.tables import card_txns, dispute_reports, unique_by_seq
 from cardwatch.streaming.event_time import window_summaries_with_lateness
 
 
 def incidents(txns: DataFrame, disputes: DataFrame, size_s: int = config.WINDOW_SECONDS,
               slide_s: int = config.SLIDE_SECONDS) -> DataFrame:
     """Merges a card's alerting windows that overlap or touch, and sums up all
-    transactions in between.  ``txns`` holds each transaction once.
+    transactions in between.  ``txns`` may hold copies, which count once.
 
     Windows consist of whole panes, so transactions are summed per card and
     pane and meet their incident by equality.
     """
-    flagged = alerting_windows(window_summaries(txns, ["card_id"], size_s, slide_s, unique=True))
+    flagged = alerting_windows(window_summaries(txns, ["card_id"], size_s, slide_s))
     order = Window.partitionBy("card_id").orderBy("window_start")
     reached = F.max("window_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     flagged = flagged.withColumn("_new", F.coalesce((F.col("window_start") > reached).cast("int"), F.lit(0)))
@@ -33,7 +33,7 @@ def incidents(txns: DataFrame, disputes: DataFrame, size_s: int = config.WINDOW_
 
     pane = pane_width(size_s * MICROS, slide_s * MICROS)
     unit = unit_start("ts", pane).alias("_unit")
-    sums = txns.groupBy("card_id", unit).agg(F.count("*").alias("txns"), F.sum("transaction_value").alias("total"),
+    sums = unique_by_seq(txns).groupBy("card_id", unit).agg(F.count("*").alias("txns"), F.sum("transaction_value").alias("total"),
                                              F.max("transaction_value").alias("max_value"))
     frauds = confirmed_frauds(txns, disputes).groupBy("card_id", unit).agg(F.count("*").alias("frauds"))
     covered = cases.withColumn("_unit", F.explode(F.sequence("_start", F.col("_end") - pane, F.lit(pane))))
@@ -65,7 +65,7 @@ def reconciled_alerts(txns: DataFrame) -> DataFrame:
 
 
 def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incidents(transactions(spark, tables_dir), dispute_reports(spark, tables_dir))
+    return incidents(card_txns(spark, tables_dir), dispute_reports(spark, tables_dir))
 
 
 def live_alert_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

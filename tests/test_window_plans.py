@@ -42,6 +42,7 @@ def test_windows_are_not_shuffled(spark, tmp_path, query):
     (labels.dispute_alert_coverage, 2),
     (labels.evaluate_detectors, 5),
     (review.daily_review_queue, 4),
+    (incidents.alert_incidents, 3),
 ], ids=lambda q: getattr(q, "__name__", None))
 def test_detectors_drop_copies_without_a_shuffle(spark, tmp_path, query, most):
     plan = query(spark, write_tables(spark, tmp_path / "tables"))._jdf.queryExecution().executedPlan().toString()
