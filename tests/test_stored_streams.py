@@ -5,7 +5,9 @@ import random
 import re
 
 import pytest
+from pyspark.ml import PipelineModel
 
+from cardwatch.plans import classifier
 from cardwatch.streaming import event_time, online, panes, probes, scoring
 from cardwatch.streaming import ingest as landing
 from stored import T0, write_tables
@@ -29,6 +31,13 @@ def test_parts_of_a_table_are_read(spark, tmp_path, stream, rows):
     assert stream(spark, write_tables(spark, tmp_path / "tables")).count() == rows
 
 
+def test_scores_need_a_whole_model(spark, tmp_path):
+    """A training that was stopped while saving leaves the first part of a model."""
+    tables = write_tables(spark, tmp_path / "tables")
+    PipelineModel([]).write().save(classifier.model_path(spark, tables))
+    assert scoring.fraud_scores_stream(spark, tables).count() == 3
+
+
 def test_only_ticks_with_late_rows_repeat_them(spark):
     """Late rows count from different windows on; the rows are made up."""
     pick = random.Random(3)
