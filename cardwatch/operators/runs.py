@@ -28,8 +28,10 @@ Plan:
    task that has their panes: the many overlapping windows are never shuffled,
    and a filter on their figures applies before they are told apart.
 
-Raw rows are shuffled once, and panes once more.  The rows of one key in one
-tick are the largest unit of work.
+Raw rows are shuffled once, and panes once more.  Where a key's windows are short,
+its raw rows are dealt out by span of time at once, and all steps run where they
+are.  The rows of one key in one tick, or in such a span, are the largest unit of
+work.
 """
 
 from __future__ import annotations
@@ -52,6 +54,19 @@ TICK = 60 * MICROS
 KEYED_TICK = 3600 * MICROS
 # A span of time, in which one task finds a key's windows, has up to so many panes.
 SPAN_PANES = 2048
+# Raw rows are dealt out by span if a span is at least so many times as long as a window.
+SPAN_SIZES = 4
+
+
+def in_spans(rows: DataFrame, unit: Column, size_us: int, pane_us: int, span_us: int) -> DataFrame:
+    """Repeats rows for every ``_span`` of time with windows that hold them.
+
+    A span has the windows that start in it, so it needs panes from the next.
+    ``unit`` is the start of a row's pane.
+    """
+    begin = lambda at: at - F.pmod(at, F.lit(span_us))
+    first, last = begin(unit - (size_us - pane_us)), begin(unit)
+    return rows.withColumn("_span", F.explode(F.when(first == last, F.array(last)).otherwise(F.array(first, last))))
 
 
 def tick_summaries(txns: DataFrame, keys: list[str], tick_us: int, unique: bool = False) -> DataFrame:
@@ -134,24 +149,22 @@ def window_starts(unit_start: Column, unit_us: int, size_us: int, slide_us: int)
 
 
 def windows_of(panes: DataFrame, keys: list[str], size_us: int, slide_us: int, pane_us: int, empty: Column,
-               add: Callable[[Column, Column], Column]) -> DataFrame:
+               add: Callable[[Column, Column], Column], span_us: int | None = None) -> DataFrame:
     """Every sliding window that contains a pane, with its panes merged.
 
     ``panes`` has one row per keys and ``_unit``, the pane's start.  ``add``
     merges a pane into what ``empty`` begins, in order of time.  Output: the
     columns of the window's last pane, ``_ws``, the window's start, and
-    ``merged``.
+    ``merged``.  ``span_us`` is given if the panes went through ``in_spans``.
 
     Between two panes lie windows that all end with the first of them.  Those
     that also begin with the same pane are merged as one.
     """
     reach = size_us - pane_us
-    span = size_us * max(1, SPAN_PANES * pane_us // size_us)
+    span = span_us or size_us * max(1, SPAN_PANES * pane_us // size_us)
     unit = F.col("_unit")
-    begin = lambda at: at - F.pmod(at, F.lit(span))
-    # A span holds the windows that start in it, so it needs panes from the next.
-    rows = panes.withColumn("_span", F.explode(F.when(
-        begin(unit - reach) == begin(unit), F.array(begin(unit))).otherwise(F.array(begin(unit - reach), begin(unit)))))
+    rows = panes if span_us else in_spans(panes, unit, size_us, pane_us, span)
+    panes = panes.drop("_span")
     order = Window.partitionBy(*keys, "_span").orderBy("_unit")
     rows = rows.select(
         "*", F.collect_list(F.struct(*[c for c in panes.columns if c not in (*keys, "last_row")])).over(
@@ -177,7 +190,7 @@ def windows_of(panes: DataFrame, keys: list[str], size_us: int, slide_us: int, p
 
 
 def windows_from_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us: int,
-                       pane_us: int, extra_last: bool = True) -> DataFrame:
+                       pane_us: int, extra_last: bool = True, span_us: int | None = None) -> DataFrame:
     """Merge pane summaries into every sliding window that contains them.
 
     Output: keys, window_start, window_end, panes, n, total, ssd, last and
@@ -192,7 +205,7 @@ def windows_from_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us
     # The first amount of a window is differenced against 0.
     empty = F.struct(zero("panes", "bigint"), zero("n", "bigint"), zero("total", "double"), zero("ssd", "double"),
                      zero("last", panes.schema["last"].dataType))
-    w = windows_of(panes, keys, size_us, slide_us, pane_us, empty, add)
+    w = windows_of(panes, keys, size_us, slide_us, pane_us, empty, add, span_us)
     return w.select(*keys, to_ts("_ws").alias("window_start"), to_ts(F.col("_ws") + F.lit(size_us)).alias("window_end"),
                     "merged.*", *(["last_row"] if extra_last else []))
 
@@ -249,8 +262,15 @@ def sliding_summaries(txns: DataFrame, keys: list[str], size_s: int, slide_s: in
     """
     size_us, slide_us = size_s * MICROS, slide_s * MICROS
     pane_us = pane_width(size_us, slide_us)
-    panes = pane_summaries(txns, keys, pane_us, unique=unique)
-    win = windows_from_panes(panes, keys, size_us, slide_us, pane_us)
+    # Short windows: few rows lie in two spans, and panes hold hardly fewer rows than the table.
+    span_us = KEYED_TICK if keys and size_us * SPAN_SIZES <= KEYED_TICK else None
+    place = keys
+    if span_us:
+        columns = list(dict.fromkeys([*keys, "card_id", "transaction_value", "ts", "seq"]))
+        place = [*keys, "_span"]
+        txns = in_spans(txns.select(*columns), unit_start("ts", pane_us), size_us, pane_us, span_us).repartition(*place)
+    panes = pane_summaries(txns, place, pane_us, unique=unique)
+    win = windows_from_panes(panes, keys, size_us, slide_us, pane_us, span_us=span_us)
     return win.select(
         *keys, "window_start", "window_end", "n", "total",
         (F.col("total") / F.col("n")).alias("mean"),

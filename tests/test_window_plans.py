@@ -49,6 +49,11 @@ def test_detectors_drop_copies_without_a_shuffle(spark, tmp_path, query, most):
     assert len(re.findall(r"Exchange hashpartitioning\(seq#\d+L, \d+\)", plan)) <= most
 
 
+def test_short_windows_of_cards_take_one_shuffle(spark, tmp_path):
+    plan = shipped.window_summaries_per_card(spark, write_tables(spark, tmp_path / "tables"))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange ") == 1
+
+
 def test_copies_do_not_change_simulated_blocks(spark, tmp_path):
     folder = write_tables(spark, tmp_path / "tables")
     txns, disputes = card_txns(spark, folder), dispute_reports(spark, folder)
