@@ -43,11 +43,23 @@ CHUNK_SCHEMA = ("shard int, chunk int, n_ids long, doc_ids array<long>, lengths
 # line break that is followed by another word.
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 _CACHE_PIECES = 600_000
+_JOINED_PIECES = 512
+# Marks after a letter or digit, up to the end of a piece, are cut off as one.
+_MARKS = ".,;:!?*#$%&"
 
 
 @lru_cache(maxsize=2)
-def _encoder(model: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_str(model), {}
+def _encoder(model: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+    """The tokenizer, the bytes that each id stands for, and the known pieces."""
+    # Spark runs a task per core, so more threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(model)
+    vocab = tokenizer.get_vocab()
+    added = tokenizer.get_added_tokens_decoder()
+    widths = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
+    for token, i in vocab.items():  # a byte-level token has a character for each byte
+        widths[i] = len(token.encode() if i in added else token)
+    return tokenizer, widths, {}
 
 
 def _pieces(text: str) -> list[str]:
@@ -59,8 +71,36 @@ def _pieces(text: str) -> list[str]:
 
 
 def _stem(piece: str) -> str:
-    """The piece without a full stop or comma that is a token of its own."""
-    return piece[:-1] if piece[-1:] in (".", ",") and piece[-2:-1].isalnum() else piece
+    """The piece without closing marks, if these are tokens of their own."""
+    stem = piece.rstrip(_MARKS)
+    return stem if stem[-1:].isalnum() else piece
+
+
+def _learn(pieces: list[str], tokenizer: Tokenizer, widths: np.ndarray, known: dict[str, bytes]) -> None:
+    """Encodes pieces joined into longer texts, which takes half the time.
+
+    The bytes that the ids stand for tell where a piece ends.  Pieces that might
+    melt into their neighbours are encoded alone.
+    """
+    alone, joined = [], []
+    for piece in pieces:
+        apart = piece[0] in " \n" and not piece[1:2].isspace() and not piece[-1].isspace()
+        (joined if apart else alone).append(piece)
+    groups = [joined[i:i + _JOINED_PIECES] for i in range(0, len(joined), _JOINED_PIECES)]
+    for group, coded in zip(groups, tokenizer.encode_batch_fast(list(map("".join, groups)), add_special_tokens=False)):
+        ids = np.array(coded.ids, dtype="<u4")
+        reached = np.cumsum(widths[ids])
+        wanted = np.cumsum([len(piece.encode()) for piece in group])
+        ends = np.searchsorted(reached, wanted)
+        if reached[-1] != wanted[-1] or (reached[ends] != wanted).any():
+            alone += group  # not a byte-level tokenizer
+            continue
+        packed, start = ids.tobytes(), 0
+        for piece, end in zip(group, (4 * ends + 4).tolist()):
+            known[piece] = packed[start:end]
+            start = end
+    for piece, coded in zip(alone, tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+        known[piece] = np.array(coded.ids, dtype="<u4").tobytes()
 
 
 def encode(texts: list[str], model: str) -> list[bytes]:
@@ -69,20 +109,20 @@ def encode(texts: list[str], model: str) -> list[bytes]:
     Texts are encoded piece by piece, and each distinct piece only once per
     worker.  A special token spelled out in a text gets its own id.
     """
-    tokenizer, known = _encoder(model)
+    tokenizer, widths, known = _encoder(model)
     pieces = [_pieces(text) if text else [] for text in texts]
-    distinct = set().union(*pieces)
-    fresh = [piece for piece in distinct if piece not in known]
+    found = [list(map(known.get, split)) for split in pieces]
+    fresh = {piece for split, ids in zip(pieces, found) if None in ids for piece, x in zip(split, ids) if x is None}
     if len(known) + 2 * len(fresh) > _CACHE_PIECES:
         known.clear()
-        fresh = list(distinct)
-    stems = [stem for stem in {".", ",", *map(_stem, fresh)} if stem not in known]
-    for stem, coded in zip(stems, tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
-        known[stem] = np.array(coded.ids, dtype="<u4").tobytes()
-    for piece in fresh:
-        if piece not in known:
-            known[piece] = known[piece[:-1]] + known[piece[-1]]
-    return [b"".join(map(known.__getitem__, split)) for split in pieces]
+    stems = {piece: _stem(piece) for piece in fresh}
+    parts = set(stems.values()).union(piece[len(stem):] for piece, stem in stems.items() if len(stem) < len(piece))
+    _learn(list(parts.difference(known)), tokenizer, widths, known)
+    for piece, stem in stems.items():
+        if len(stem) < len(piece):
+            known[piece] = known[stem] + known[piece[len(stem):]]
+    return [b"".join([known[piece] if x is None else x for piece, x in zip(split, ids)] if None in ids else ids)
+            for split, ids in zip(pieces, found)]
 
 
 def to_planes(ids: bytes) -> list[bytes]:

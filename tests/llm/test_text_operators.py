@@ -161,6 +161,29 @@ def test_blocks_of_short_texts_are_bounded(spark):
     assert max(b["count"] for b in blocks) < 2.2 * near_dedup.BLOCK_DOCUMENTS
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    """Few, long texts go to the tokenizer, and the ids are those of whole texts."""
+    model, handed = token_files.tokenizer_model(), []
+    whole = Tokenizer.from_str(model)
+
+    class Counting:
+        from_str = staticmethod(lambda model: Counting())
+
+        def __getattr__(self, name):
+            return getattr(whole, name)
+
+        def encode_batch_fast(self, texts, **options):
+            handed.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(token_files, "Tokenizer", Counting)
+    texts = [" ".join(f"{a}{b}é{c}" for a in WORDS[:9] for b in WORDS[:9]) + f"  it's {c}'.&& 3,5%\n\n$ x." for c in WORDS[:9]]
+    # Another text of the same model, so that nothing is known yet.
+    got = token_files.encode(texts, model + " ")
+    assert got == [np.array(whole.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert len(handed) < 60
+
+
 def test_token_files_round_trip(docs):
     model = token_files.tokenizer_model()
     texts = [prose(1, 50), "a  b", " \n x.\t y", "don't, it's 5.5. _.", "é. ½, a b", "x\0 y", None, "",
